@@ -101,7 +101,7 @@ def changed_rows(table: DataFrame, lo=None, hi=None) -> DataFrame:
 
 
 def fanout(bridge: DataFrame, other_key: str, changed_ids: DataFrame, film: DataFrame,
-           count_name: str) -> DataFrame:
+           count_name: str, known_hot: list | None = None) -> DataFrame:
     """Films linked through ``bridge`` to a changed key: ``film_id, <count_name>``.
 
     Counts distinct changed keys per film; repeated links count once and dangling
@@ -109,7 +109,8 @@ def fanout(bridge: DataFrame, other_key: str, changed_ids: DataFrame, film: Data
     key (a placeholder person, a popular genre) links to a large share of films.
     """
     keys = changed_ids.select(F.col("id").alias(other_key)).distinct()
-    links = hot_key_join(bridge.select("film_work_id", other_key), keys, other_key, "left_semi")
+    links = hot_key_join(bridge.select("film_work_id", other_key), keys, other_key, "left_semi",
+                         known_hot=known_hot)
     per_film = (links.groupBy("film_work_id")
                 .agg(F.countDistinct(other_key).alias(count_name))
                 .withColumnRenamed("film_work_id", "film_id"))
@@ -119,12 +120,14 @@ def fanout(bridge: DataFrame, other_key: str, changed_ids: DataFrame, film: Data
 
 def person_fanout(src: FilmSource, lo=None, hi=None) -> DataFrame:
     changed = changed_rows(src.person, lo, hi)
-    return fanout(src.credits, "person_id", changed, src.film, "changed_people")
+    return fanout(src.credits, "person_id", changed, src.film, "changed_people",
+                  src.hot_keys_of("credits", "person_id"))
 
 
 def genre_fanout(src: FilmSource, lo=None, hi=None) -> DataFrame:
     changed = changed_rows(src.genre, lo, hi)
-    return fanout(src.genre_links, "genre_id", changed, src.film, "changed_genres")
+    return fanout(src.genre_links, "genre_id", changed, src.film, "changed_genres",
+                  src.hot_keys_of("genre_links", "genre_id"))
 
 
 @dataclass(frozen=True)

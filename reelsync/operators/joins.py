@@ -1,5 +1,9 @@
 """Joins of a large fact/bridge table to a dimension keyed by a unique id.
 
+When the dimension has at most ``BROADCAST_MAX_ROWS`` rows (counted, not guessed) it
+is broadcast: every task joins its own fact rows locally, there is no shuffle of the
+fact side and therefore no skew.  Beyond that bound the join below is used.
+
 One person (a placeholder record) or one genre may hold a large share of all bridge
 rows.  A plain shuffle join sends every row of such a key to one task.  The join
 below finds those hot keys exactly with a map-side pre-aggregated count, joins their
@@ -17,6 +21,13 @@ from pyspark.sql import DataFrame, functions as F
 
 # A key holding at least this share of the fact rows is joined by broadcast.
 DEFAULT_HOT_SHARE = 0.01
+# A dimension with at most this many rows (two short columns each) is broadcast whole.
+BROADCAST_MAX_ROWS = 200_000
+
+
+def fits_broadcast(dim: DataFrame) -> bool:
+    """True when ``dim`` has at most ``BROADCAST_MAX_ROWS`` rows (one counting job)."""
+    return dim.limit(BROADCAST_MAX_ROWS + 1).count() <= BROADCAST_MAX_ROWS
 
 
 def hot_keys(fact: DataFrame, key: str, hot_share: float = DEFAULT_HOT_SHARE) -> list:
@@ -33,12 +44,22 @@ def hot_keys(fact: DataFrame, key: str, hot_share: float = DEFAULT_HOT_SHARE) ->
 
 
 def hot_key_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner",
-                 hot_share: float = DEFAULT_HOT_SHARE) -> DataFrame:
+                 hot_share: float = DEFAULT_HOT_SHARE, known_hot=None, small_dim: bool | None = None) -> DataFrame:
     """``fact.join(dim, key, how)`` that stays balanced when a few keys dominate ``fact``.
 
     ``dim`` must be unique in ``key``.  ``how`` is one of inner, left, left_semi, left_anti.
+    ``small_dim`` passes an earlier :func:`fits_broadcast` result; ``known_hot`` (a list,
+    or a function returning one) passes hot keys found earlier, for example over the
+    whole table ``fact`` was taken from, instead of scanning ``fact`` again.
     """
-    keys = hot_keys(fact, key, hot_share)
+    if small_dim is None:
+        small_dim = fits_broadcast(dim)
+    if small_dim:
+        return fact.join(F.broadcast(dim), key, how)
+    if known_hot is None:
+        keys = hot_keys(fact, key, hot_share)
+    else:
+        keys = known_hot() if callable(known_hot) else known_hot
     if not keys:
         return fact.join(dim, key, how)
     spark = fact.sparkSession

@@ -28,12 +28,13 @@ def affected_estimate(src: FilmSource, intervals: Intervals) -> DataFrame:
     if intervals.film is not None:
         parts.append(changed_rows(src.film, *intervals.film).select(F.lit("filmwork").alias("cause"),
                                                                     F.col("id").alias("film_id")))
-    for cause, iv, bridge, key, dim in (("person", intervals.person, src.credits, "person_id", src.person),
-                                        ("genre", intervals.genre, src.genre_links, "genre_id", src.genre)):
+    for cause, iv, bridge, key, dim in (("person", intervals.person, "credits", "person_id", src.person),
+                                        ("genre", intervals.genre, "genre_links", "genre_id", src.genre)):
         if iv is None:
             continue
         keys = changed_rows(dim, *iv).select(F.col("id").alias(key))
-        links = hot_key_join(bridge.select("film_work_id", key), keys, key, "left_semi")
+        links = hot_key_join(getattr(src, bridge).select("film_work_id", key), keys, key, "left_semi",
+                             known_hot=src.hot_keys_of(bridge, key))
         parts.append(links.select(F.lit(cause).alias("cause"), F.col("film_work_id").alias("film_id")))
     spark = src.film.sparkSession
     seed = spark.createDataFrame([(c, None) for c in ("filmwork", "person", "genre")],

@@ -72,12 +72,19 @@ class CycleResult:
 
 
 def stage_documents(src: FilmSource, film_keys: DataFrame | None, staging_root: str) -> DataFrame:
-    """Build and validate documents of ``film_keys(id)`` (all films when None); write and re-read them."""
-    scope = src if film_keys is None else src.restrict(film_keys)
-    checked = with_errors(film_documents(scope))
-    version = write_version(checked, staging_root, "run")
+    """Build and validate documents of ``film_keys(id)`` (all films when None); write and re-read them.
+
+    The key set is written first: it is then computed once (not once per table it
+    restricts) and its measured size lets the planner broadcast it when it is small.
+    """
     spark = src.film.sparkSession
-    return spark.read.parquet(f"{staging_root}/run={version}")
+    scope = src
+    if film_keys is not None:
+        key_version = write_version(film_keys.select("id").distinct(), f"{staging_root}/keys", "run")
+        scope = src.restrict(spark.read.parquet(f"{staging_root}/keys/run={key_version}"))
+    checked = with_errors(film_documents(scope))
+    version = write_version(checked, f"{staging_root}/documents", "run")
+    return spark.read.parquet(f"{staging_root}/documents/run={version}")
 
 
 def deliver(staged: DataFrame, targets: SyncTargets, fail_after_part: bool = False) -> tuple[str, int, int]:
@@ -102,10 +109,17 @@ def _report(spark: SparkSession, targets: SyncTargets, result: CycleResult) -> N
 
 
 def _changed_counts(src: FilmSource, intervals: Intervals) -> dict:
-    out = {}
-    for source, table, iv in (("filmwork", src.film, intervals.film), ("person", src.person, intervals.person),
-                              ("genre", src.genre, intervals.genre)):
-        out[source] = 0 if iv is None else changed_rows(table, *iv).count()
+    """Changed keys per source in one job."""
+    parts = [changed_rows(table, *iv).select(F.lit(source).alias("source"))
+             for source, table, iv in (("filmwork", src.film, intervals.film),
+                                       ("person", src.person, intervals.person),
+                                       ("genre", src.genre, intervals.genre)) if iv is not None]
+    out = {s: 0 for s in SOURCES}
+    if parts:
+        union = parts[0]
+        for p in parts[1:]:
+            union = union.unionByName(p)
+        out.update({r["source"]: r["n"] for r in union.groupBy("source").agg(F.count(F.lit(1)).alias("n")).collect()})
     return out
 
 

@@ -9,7 +9,7 @@ never samples files to infer one.  Only the columns a plan uses reach the scan
 from __future__ import annotations
 
 import time
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
@@ -90,13 +90,35 @@ class FilmSource:
     genre: DataFrame
     credits: DataFrame
     genre_links: DataFrame
+    hot: dict = field(default_factory=dict, compare=False, repr=False)
+
+    def hot_keys(self, bridge: str, key: str) -> list:
+        """Keys holding a large share of a bridge table, found once per source snapshot.
+
+        Computed over the whole bridge, so restricted views of it reuse the same list.
+        """
+        from reelsync.operators.joins import hot_keys
+        if (bridge, key) not in self.hot:
+            self.hot[(bridge, key)] = hot_keys(getattr(self, bridge), key)
+        return self.hot[(bridge, key)]
+
+    def hot_keys_of(self, bridge: str, key: str):
+        """A function returning :meth:`hot_keys`, evaluated only if a join needs it."""
+        return lambda: self.hot_keys(bridge, key)
+
+    def fits_broadcast(self, dim: str) -> bool:
+        """Whether dimension ``dim`` (``person`` or ``genre``) is small enough to broadcast."""
+        from reelsync.operators.joins import fits_broadcast
+        if ("small", dim) not in self.hot:
+            self.hot[("small", dim)] = fits_broadcast(getattr(self, dim))
+        return self.hot[("small", dim)]
 
     def restrict(self, film_keys: DataFrame) -> "FilmSource":
         """Keep only films (and their bridge rows) whose id is in ``film_keys(id)``.
 
         Dimensions stay whole: a rebuilt document embeds every person and genre.
         """
-        keys = film_keys.select("id").distinct()
+        keys = film_keys.select("id")
         bridge_keys = keys.withColumnRenamed("id", "film_work_id")
         return FilmSource(
             film=self.film.join(keys, "id", "left_semi"),
@@ -104,6 +126,7 @@ class FilmSource:
             genre=self.genre,
             credits=self.credits.join(bridge_keys, "film_work_id", "left_semi"),
             genre_links=self.genre_links.join(bridge_keys, "film_work_id", "left_semi"),
+            hot=self.hot,
         )
 
 

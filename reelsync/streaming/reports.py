@@ -88,10 +88,11 @@ def touched_films(changes: DataFrame, src: FilmSource) -> DataFrame:
                   .agg(F.count(F.lit(1)).alias("n"), F.min("committed").alias("first")))
     parts = [per_entity.where(F.col("source") == "filmwork")
              .select(F.col("entity_id").alias("film_id"), "n", "first")]
-    for source, bridge, key in (("person", src.credits, "person_id"), ("genre", src.genre_links, "genre_id")):
+    for source, bridge, key in (("person", "credits", "person_id"), ("genre", "genre_links", "genre_id")):
         keyed = per_entity.where(F.col("source") == source).select(F.col("entity_id").alias(key), "n", "first")
-        links = bridge.select(key, F.col("film_work_id").alias("film_id")).distinct()
-        parts.append(hot_key_join(links, keyed, key, "inner").select("film_id", "n", "first"))
+        links = getattr(src, bridge).select(key, F.col("film_work_id").alias("film_id")).distinct()
+        parts.append(hot_key_join(links, keyed, key, "inner", known_hot=src.hot_keys_of(bridge, key))
+                     .select("film_id", "n", "first"))
     out = parts[0].unionByName(parts[1]).unionByName(parts[2])
     existing = src.film.select(F.col("id").alias("film_id"))
     return (out.join(existing, "film_id", "left_semi").groupBy("film_id")
