@@ -110,19 +110,31 @@ def typed_field(v: Column, name: str) -> Column:
     return F.when(well_typed(v, name), out)
 
 
-def decoded_fields(body: Column, names=DOCUMENT_FIELDS) -> list[Column]:
-    """``parsed`` flag plus every document field decoded from JSON text ``body``."""
-    v = parsed_body(body)
+PARSED = "_parsed_body"
+
+
+def with_parsed_body(df, body: str = "body"):
+    """Add the parsed body (VARIANT, NULL unless a JSON object) as a column, parsed once per row.
+
+    Every decoding and checking expression below reads this column instead of
+    parsing the text again.
+    """
+    return df.withColumn(PARSED, parsed_body(F.col(body)))
+
+
+def decoded_fields(names=DOCUMENT_FIELDS) -> list[Column]:
+    """``parsed`` flag plus every document field, read from the parsed body column."""
+    v = F.col(PARSED)
     return [v.isNotNull().alias("parsed")] + [typed_field(v, n).alias(n) for n in names]
 
 
 def schema_problems(body: Column) -> Column:
-    """Sorted problem codes of one index body; empty when it conforms.
+    """Sorted problem codes of one index body (parsed body column required); empty when it conforms.
 
     'syntax' alone when the body is not a JSON object; otherwise 'extra:NAME',
     'extra:actors.NAME' / 'extra:writers.NAME', 'missing:NAME' and 'type:NAME'.
     """
-    v = parsed_body(body)
+    v = F.col(PARSED)
     declared = F.array(*[F.lit(f) for f in DOCUMENT_FIELDS])
     top_extra = F.transform(F.array_except(F.json_object_keys(body), declared),
                             lambda k: F.concat(F.lit("extra:"), k))

@@ -6,7 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, functions as F
 
-from reelsync.functions.documents import decoded_fields, schema_problems
+from reelsync.functions.documents import decoded_fields, schema_problems, with_parsed_body
 from reelsync.operators.nesting import DOCUMENT_FIELDS
 
 CONTENT_FIELDS = DOCUMENT_FIELDS[1:]
@@ -19,7 +19,7 @@ def distinct_versions(dump: DataFrame) -> DataFrame:
 
 def decode(dump: DataFrame) -> DataFrame:
     """``doc_id, indexed_at, parsed`` and the ten document fields decoded from ``body``."""
-    return distinct_versions(dump).select("doc_id", "indexed_at", *decoded_fields(F.col("body")))
+    return with_parsed_body(distinct_versions(dump)).select("doc_id", "indexed_at", *decoded_fields())
 
 
 def newest_versions(dump: DataFrame) -> DataFrame:
@@ -30,7 +30,7 @@ def newest_versions(dump: DataFrame) -> DataFrame:
 
 def current_documents(dump: DataFrame) -> DataFrame:
     """The documents the index holds now: newest version per id, decoded."""
-    return newest_versions(dump).select("doc_id", "indexed_at", *decoded_fields(F.col("body")))
+    return with_parsed_body(newest_versions(dump)).select("doc_id", "indexed_at", *decoded_fields())
 
 
 def version_history(dump: DataFrame) -> DataFrame:
@@ -41,9 +41,15 @@ def version_history(dump: DataFrame) -> DataFrame:
 
 
 def strict_schema_check(dump: DataFrame) -> DataFrame:
-    """``doc_id, indexed_at, problems`` for every distinct dump row that breaks the model."""
-    checked = distinct_versions(dump).select("doc_id", "indexed_at",
-                                             schema_problems(F.col("body")).alias("problems"))
+    """``doc_id, indexed_at, problems`` for every distinct dump row that breaks the model.
+
+    The problems are computed inside the de-duplicating aggregation, so the filter on
+    them reads an aggregate result and cannot be pushed below it (which would
+    re-evaluate the whole check, JSON parse included, inside the filter).
+    """
+    parsed = with_parsed_body(dump)
+    checked = parsed.groupBy("doc_id", "indexed_at").agg(
+        F.first(schema_problems(F.col("body"))).alias("problems"))
     return checked.where(F.size("problems") > 0)
 
 
