@@ -126,6 +126,26 @@ def film_documents(src: FilmSource) -> DataFrame:
     return to_documents(nested_film_rows(src))
 
 
+def credit_lists(src: FilmSource, film: DataFrame) -> DataFrame:
+    """The five credit fields of the documents of ``film`` rows: ``id`` plus name and record lists.
+
+    Only the credits branch is built, for jobs that need no genre names.
+    """
+    persons = persons_branch(credited_people(src))
+    p = F.coalesce(F.col("persons"), F.array().cast(f"array<{PERSON_RECORD}>"))
+    return film.select("id").join(persons, "id", "left").select(
+        "id", role_names(p, "director").alias("director"), role_names(p, "actor").alias("actors_names"),
+        role_names(p, "writer").alias("writers_names"), role_id_names(p, "actor").alias("actors"),
+        role_id_names(p, "writer").alias("writers"))
+
+
+def genre_lists(src: FilmSource, film: DataFrame) -> DataFrame:
+    """The ``genre`` field of the documents of ``film`` rows: ``id, genre``."""
+    genres = genres_branch(linked_genre_names(src))
+    return film.select("id").join(genres, "id", "left").select(
+        "id", F.coalesce("genres", F.array(F.lit(None).cast("string"))).alias("genre"))
+
+
 def role_name_map(src: FilmSource) -> DataFrame:
     """Per film, a map from each known role to its credited names: ``id, roles``."""
     persons = persons_branch(credited_people(src))

@@ -16,6 +16,23 @@ from reelsync.operators.nesting import DOCUMENT_FIELDS
 NULLABLE_REQUIRED = ("imdb_rating", "title")
 
 
+# Film column each of those document fields is copied from.
+SOURCE_COLUMN = {"imdb_rating": "rating", "title": "title"}
+
+
+def valid_film_rows(film: DataFrame) -> DataFrame:
+    """Film rows whose documents pass validation, decided from the film columns alone.
+
+    Every other required field is set by construction, so jobs that need only some
+    document fields can skip building the rest.
+    """
+    cond = None
+    for name in NULLABLE_REQUIRED:
+        c = F.col(SOURCE_COLUMN[name]).isNotNull()
+        cond = c if cond is None else cond & c
+    return film.where(cond)
+
+
 def with_errors(docs: DataFrame) -> DataFrame:
     """Add ``errors`` (failed rules, in order; empty when valid) and ``valid``."""
     errors = F.array_compact(F.array(*[

@@ -53,6 +53,26 @@ def valid_documents(spark: SparkSession, root: str) -> DataFrame:
     return validation.accepted(checked_documents(spark, root))
 
 
+def searchable_documents(spark: SparkSession, root: str) -> DataFrame:
+    """``id, title, description`` of the valid documents, straight from the film rows."""
+    film = load_source(spark, root).film
+    return validation.valid_film_rows(film).select("id", "title", "description")
+
+
+def credited_documents(spark: SparkSession, root: str) -> DataFrame:
+    """``id`` and the credit fields of the valid documents (no genre branch is built)."""
+    src = load_source(spark, root)
+    return nesting.credit_lists(src, validation.valid_film_rows(src.film))
+
+
+def rated_genre_documents(spark: SparkSession, root: str) -> DataFrame:
+    """``id, imdb_rating, genre`` of the valid documents (no credits branch is built)."""
+    src = load_source(spark, root)
+    valid = validation.valid_film_rows(src.film)
+    return (nesting.genre_lists(src, valid)
+            .join(valid.select("id", F.col("rating").alias("imdb_rating")), "id"))
+
+
 def typed_validation(spark: SparkSession, root: str) -> DataFrame:
     """Failed document rules per film: ``id, valid, errors``."""
     return validation.typed_validation(nesting.film_documents(load_source(spark, root)))
@@ -128,7 +148,7 @@ def film_lookup(spark: SparkSession, root: str, film_id: str | None = DEFAULT_LO
 
 def titles_sorted(spark: SparkSession, root: str) -> DataFrame:
     """Valid documents numbered by exact stored title (binary order), then id."""
-    docs = valid_documents(spark, root).select("id", "title")
+    docs = searchable_documents(spark, root).select("id", "title")
     return ordering.global_sequence(docs, ["title", "id"]).select("seq", "id", "title")
 
 
@@ -319,6 +339,6 @@ def person_credit_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def rating_by_genre(spark: SparkSession, root: str) -> DataFrame:
     """Rating statistics of valid documents per genre name."""
-    return profiles.rating_by_genre(valid_documents(spark, root))
+    return profiles.rating_by_genre(rated_genre_documents(spark, root))
 
 
