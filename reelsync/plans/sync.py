@@ -71,17 +71,21 @@ class CycleResult:
     affected: DataFrame | None = None
 
 
-def stage_documents(src: FilmSource, film_keys: DataFrame | None, staging_root: str) -> DataFrame:
+def stage_documents(src: FilmSource, film_keys: DataFrame | None, staging_root: str,
+                    materialize_keys: bool = True) -> DataFrame:
     """Build and validate documents of ``film_keys(id)`` (all films when None); write and re-read them.
 
-    The key set is written first: it is then computed once (not once per table it
-    restricts) and its measured size lets the planner broadcast it when it is small.
+    With ``materialize_keys`` the key set is written first: it is then computed once
+    (not once per table it restricts, which matters when it comes out of fan-out
+    joins) and its measured size lets the planner broadcast it when it is small.
     """
     spark = src.film.sparkSession
     scope = src
-    if film_keys is not None:
+    if film_keys is not None and materialize_keys:
         key_version = write_version(film_keys.select("id").distinct(), f"{staging_root}/keys", "run")
         scope = src.restrict(spark.read.parquet(f"{staging_root}/keys/run={key_version}"))
+    elif film_keys is not None:
+        scope = src.restrict(film_keys)
     checked = with_errors(film_documents(scope))
     version = write_version(checked, f"{staging_root}/documents", "run")
     return spark.read.parquet(f"{staging_root}/documents/run={version}")
@@ -125,10 +129,10 @@ def _changed_counts(src: FilmSource, intervals: Intervals) -> dict:
 
 def run_load(src: FilmSource, targets: SyncTargets, film_keys: DataFrame | None, commit: dict,
              kind: str, changed: dict | None = None, maxima: dict | None = None,
-             fail_after_part: bool = False) -> CycleResult:
+             fail_after_part: bool = False, materialize_keys: bool = True) -> CycleResult:
     """Stage, deliver, then commit ``commit`` as the new watermarks."""
     spark = src.film.sparkSession
-    staged = stage_documents(src, film_keys, targets.staging_root)
+    staged = stage_documents(src, film_keys, targets.staging_root, materialize_keys)
     segment, loaded, rejected = deliver(staged, targets, fail_after_part)
     targets.state.commit(commit)
     result = CycleResult(kind, False, loaded, rejected, changed or {}, maxima or {}, segment,
@@ -142,7 +146,8 @@ def initial_load(src: FilmSource, targets: SyncTargets, floor=INITIAL_FLOOR,
     """First load: films after ``floor`` up to the captured film maximum; seeds all watermarks."""
     maxima = capture_maxima(src)
     keys = src.film.where(in_interval(F.col("modified"), floor, maxima.get("filmwork"))).select("id")
-    return run_load(src, targets, keys, maxima, "initial", maxima=maxima, fail_after_part=fail_after_part)
+    return run_load(src, targets, keys, maxima, "initial", maxima=maxima, fail_after_part=fail_after_part,
+                    materialize_keys=False)
 
 
 def refresh(src: FilmSource, targets: SyncTargets, saved: dict, sources=SOURCES,
