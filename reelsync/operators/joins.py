@@ -2,17 +2,16 @@
 
 When the dimension has at most ``BROADCAST_MAX_ROWS`` rows (counted, not guessed) it
 is broadcast: every task joins its own fact rows locally, there is no shuffle of the
-fact side and therefore no skew.  Beyond that bound the join below is used.
+fact side and therefore no skew.
 
-One person (a placeholder record) or one genre may hold a large share of all bridge
-rows.  A plain shuffle join sends every row of such a key to one task.  The join
-below finds those hot keys exactly with a map-side pre-aggregated count, joins their
-rows against a broadcast of just the matching dimension rows, and sends only the
-remaining (cold) rows through the ordinary shuffle join.
-
-The hot-key list is bounded: at most ``1 / hot_share`` keys can each hold
-``hot_share`` of the rows, and the dimension key is unique, so the broadcast side
-has at most that many rows whatever the data size.
+Beyond that bound the join is a shuffle join, and one person (a placeholder record)
+or one genre may hold a large share of all bridge rows, which would all land in one
+task.  Those hot keys are found exactly with a map-side pre-aggregated count; at
+most ``1 / hot_share`` keys can each hold ``hot_share`` of the rows, so the list is
+bounded whatever the data size.  Fact rows of a hot key get a salt (a hash of the
+row, modulo ``salts``) and the dimension row of each hot key is repeated once per
+salt, so the shuffle join on (key, salt) spreads every hot key over ``salts`` tasks
+in a single pass over the fact table.  Cold keys keep salt 0.
 """
 
 from __future__ import annotations
@@ -43,8 +42,19 @@ def hot_keys(fact: DataFrame, key: str, hot_share: float = DEFAULT_HOT_SHARE) ->
     return [row[0] for row in counts.where(F.col("n") >= threshold).select(key).collect()]
 
 
+def salted_join(fact: DataFrame, dim: DataFrame, key: str, how: str, keys: list, salts: int) -> DataFrame:
+    """Shuffle join on (key, salt) with hot ``keys`` spread over ``salts`` salts."""
+    hot = F.col(key).isin(keys)
+    row_hash = F.hash(*[F.col(c) for c in fact.columns])
+    salted_fact = fact.withColumn("_salt", F.when(hot, F.pmod(row_hash, F.lit(salts))).otherwise(F.lit(0)))
+    copies = F.when(hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    salted_dim = dim.withColumn("_salt", F.explode(copies))
+    return salted_fact.join(salted_dim, [key, "_salt"], how).drop("_salt")
+
+
 def hot_key_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner",
-                 hot_share: float = DEFAULT_HOT_SHARE, known_hot=None, small_dim: bool | None = None) -> DataFrame:
+                 hot_share: float = DEFAULT_HOT_SHARE, known_hot=None, small_dim: bool | None = None,
+                 salts: int | None = None) -> DataFrame:
     """``fact.join(dim, key, how)`` that stays balanced when a few keys dominate ``fact``.
 
     ``dim`` must be unique in ``key``.  ``how`` is one of inner, left, left_semi, left_anti.
@@ -62,11 +72,5 @@ def hot_key_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner",
         keys = known_hot() if callable(known_hot) else known_hot
     if not keys:
         return fact.join(dim, key, how)
-    spark = fact.sparkSession
-    key_type = fact.schema[key].dataType
-    hot = spark.createDataFrame([(k,) for k in keys], f"{key} {key_type.simpleString()}")
-    hot_rows = fact.join(F.broadcast(hot), key, "left_semi")
-    cold_rows = fact.join(F.broadcast(hot), key, "left_anti")
-    hot_dim = dim.join(F.broadcast(hot), key, "left_semi")
-    return (hot_rows.join(F.broadcast(hot_dim), key, how)
-            .unionByName(cold_rows.join(dim, key, how)))
+    salts = salts or int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return salted_join(fact, dim, key, how, keys, max(2, salts))

@@ -104,17 +104,24 @@ def deliver(lines: DataFrame, transport, batch_size: int = BATCH_SIZE, paralleli
             number += 1
             return (partition, number, len(pending), delivered, tries)
 
+        columns = ["partition_id", "batch", "actions", "delivered", "attempts"]
         for frame in batches:
-            rows = []
-            for partition, value in zip(frame["partition_id"], frame["value"]):
-                pending.append(value)
+            if frame.empty:
+                continue
+            partition = int(frame["partition_id"].iloc[0])
+            values = frame["value"].tolist()
+            rows, start = [], 0
+            while start < len(values):
+                take = batch_size - len(pending)
+                pending.extend(values[start:start + take])
+                start += take
                 if len(pending) == batch_size:
                     rows.append(flush())
                     pending.clear()
             if rows:
-                yield pd.DataFrame(rows, columns=["partition_id", "batch", "actions", "delivered", "attempts"])
+                yield pd.DataFrame(rows, columns=columns)
         if pending:
-            yield pd.DataFrame([flush()], columns=["partition_id", "batch", "actions", "delivered", "attempts"])
+            yield pd.DataFrame([flush()], columns=columns)
 
     return source.mapInPandas(run, REPORT_DDL)
 
