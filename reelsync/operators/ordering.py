@@ -16,6 +16,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, Window, functions as F
 
 from reelsync.functions.timefmt import ts_literal
+from reelsync.session import shared_root
 from reelsync.spec import PAGE_SIZE
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
@@ -29,6 +30,7 @@ def global_sequence(df: DataFrame, order: list, seq_name: str = "seq",
                     partitions: int | None = None) -> DataFrame:
     """``df`` plus ``seq_name``: 1-based position in ``order`` (which must be total)."""
     spark = df.sparkSession
+    shared_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = _order_columns(order)
     tagged = (df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)

@@ -59,3 +59,18 @@ def document_upsert(spark: SparkSession, root: str) -> DataFrame:
 def convergence_check(spark: SparkSession, root: str) -> DataFrame:
     """Per id: whether the incrementally maintained index agrees with a full rebuild."""
     return index_dump.convergence(merged_index(spark, root), sync.full_rebuild_job(spark, root))
+
+
+def index_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Per film with a document in the index: how far the indexed version trails the film row.
+
+    ``id, modified, indexed_at, behind, lag_seconds``: ``behind`` when the film changed after
+    its newest indexed version was written; ``lag_seconds`` is that gap (0 when not behind).
+    """
+    from pyspark.sql import functions as F
+    newest = index_dump.newest_versions(_dump(spark, root)).select(F.col("doc_id").alias("id"), "indexed_at")
+    film = read_table(spark, root, "filmwork").select("id", "modified")
+    behind = F.coalesce(F.col("modified") > F.col("indexed_at"), F.lit(False))
+    gap = F.floor((F.unix_micros("modified") - F.unix_micros("indexed_at")) / F.lit(1_000_000)).cast("long")
+    return (film.join(newest, "id").select("id", "modified", "indexed_at", behind.alias("behind"),
+                                           F.when(behind, gap).otherwise(F.lit(0).cast("long")).alias("lag_seconds")))

@@ -284,6 +284,16 @@ def resume_after_failure(spark: SparkSession, root: str) -> DataFrame:
     return targets.index.current().join(result.affected, "id", "left_semi")
 
 
+def cycle_report(spark: SparkSession, root: str) -> DataFrame:
+    """Run one scheduled cycle from the saved state and return its report row.
+
+    ``kind, idle, loaded, rejected, changed_films, changed_people, changed_genres``.
+    """
+    src, targets, _ = _start(spark, root, "cycle_report")
+    sync_cycle(src, targets)
+    return spark.read.parquet(targets.report_root).drop("cycle")
+
+
 MAX_CYCLES = 10
 
 

@@ -60,6 +60,8 @@ QUERIES = {
     "popular_searches": search.popular_searches,
     "zero_result_searches": search.zero_result_searches,
     "index_version_history": index.index_version_history,
+    "index_lag": index.index_lag,
+    "cycle_report": sync.cycle_report,
     "late_changes": reports.late_changes,
     "change_feed_dedup": reports.change_feed_dedup,
     "latest_change_per_entity": reports.latest_change_per_entity,
