@@ -8,9 +8,10 @@ drops rows, so accepted plus rejected always equals the input.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from reelsync.functions.documents import document_struct, to_json_text
-from reelsync.operators.nesting import DOCUMENT_FIELDS
+from reelsync.operators.nesting import DOCUMENT_DDL, DOCUMENT_FIELDS
 
 # Required fields that can be NULL in a built document, in the order errors are listed.
 NULLABLE_REQUIRED = ("imdb_rating", "title")
@@ -55,6 +56,28 @@ def rejects(checked: DataFrame) -> DataFrame:
         "id", "errors", to_json_text(document_struct()).alias("payload"))
 
 
+def schema_differences(actual: StructType, declared: StructType | None = None, prefix: str = "") -> list[str]:
+    """Fields of ``actual`` the document model does not declare, as 'extra:PATH' codes.
+
+    Compares nested structs (also inside arrays) by exact field name, so a frame that
+    would silently lose fields on ``DataFrame.to(schema)`` is refused instead.
+    """
+    declared = declared or StructType.fromDDL(DOCUMENT_DDL)
+    known = {f.name: f.dataType for f in declared.fields}
+    problems = []
+    for f in actual.fields:
+        path = f"{prefix}{f.name}"
+        if f.name not in known:
+            problems.append(f"extra:{path}")
+            continue
+        a, d = f.dataType, known[f.name]
+        while isinstance(a, ArrayType) and isinstance(d, ArrayType):
+            a, d = a.elementType, d.elementType
+        if isinstance(a, StructType) and isinstance(d, StructType):
+            problems += schema_differences(a, d, f"{path}.")
+    return sorted(problems)
+
+
 def reject_reasons(rejected: DataFrame) -> DataFrame:
     """Rejected films per failure reason: ``error, films``."""
     return (rejected.select("id", F.explode("errors").alias("error"))

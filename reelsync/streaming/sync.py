@@ -35,14 +35,18 @@ def rebuild_batch(spark: SparkSession, source_root: str, targets: SyncTargets):
 
 def run_continuous_sync(spark: SparkSession, source_root: str, feed_folder: str, targets: SyncTargets,
                         checkpoint: str, feed_glob: str | None = None,
-                        max_files_per_trigger: int | None = None):
-    """Consume every feed change available now, rebuilding touched documents batch by batch.
+                        max_files_per_trigger: int | None = None, every: str | None = None):
+    """Rebuild the documents every feed change touches, micro-batch by micro-batch.
 
-    Run it again with the same ``checkpoint`` to continue where the last run stopped;
-    for a long-running service use a processing-time trigger of the sync interval.
+    Without ``every`` it consumes what is available now and returns the finished
+    query; run it again with the same ``checkpoint`` to continue where it stopped.
+    With ``every`` (for example ``"15 minutes"``) it starts a long-running query with
+    that processing-time trigger and returns it running.
     """
     stream = deduplicated(read_feed(spark, feed_folder, feed_glob, max_files_per_trigger))
     writer = stream.writeStream.foreachBatch(rebuild_batch(spark, source_root, targets))
+    if every:
+        return writer.option("checkpointLocation", checkpoint).trigger(processingTime=every).start()
     return run_available(writer, checkpoint)
 
 

@@ -69,3 +69,15 @@ def test_current_version_and_history(spark):
     assert [(r["doc_id"], r["title"]) for r in current] == [("d1", "T")]
     history = index_dump.version_history(dump).collect()[0]
     assert (history["versions"], history["copies"]) == (2, 3)
+
+
+def test_frame_schema_differences(spark):
+    from pyspark.sql.types import StructType
+    from reelsync.operators.nesting import DOCUMENT_DDL
+    from reelsync.operators.validation import schema_differences
+    declared = StructType.fromDDL(DOCUMENT_DDL)
+    assert schema_differences(declared) == []
+    wider = StructType.fromDDL(DOCUMENT_DDL.replace("actors array<struct<id:string,name:string>>",
+                                                    "actors array<struct<id:string,name:string,role:string>>")
+                               + ", rating double")
+    assert schema_differences(wider) == ["extra:actors.role", "extra:rating"]
