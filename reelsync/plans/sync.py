@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from reelsync.operators.changes import (
     Intervals, affected_films, capture_maxima, changed_rows, in_interval, saved_watermarks,
 )
-from reelsync.operators.nesting import DOCUMENT_FIELDS, film_documents
+from reelsync.operators.nesting import film_documents
 from reelsync.operators.validation import accepted, rejects, with_errors
 from reelsync.session import new_run_folder
 from reelsync.sinks.index import DocumentIndex
