@@ -107,3 +107,55 @@ def test_upsert_keeps_old_and_takes_new(spark):
             old = ix[key]
             for f in DOCUMENT_FIELDS[1:]:
                 assert _norm(row[f]) == _norm(None if old is None else old[f])
+
+
+DECLARED = set(DOCUMENT_FIELDS)
+
+
+def problems_of(body: str):
+    try:
+        doc = json.loads(body)
+    except ValueError:
+        return ["syntax"]
+    if not isinstance(doc, dict):
+        return ["syntax"]
+    out = {f"extra:{k}" for k in doc if k not in DECLARED}
+    for name in ("actors", "writers"):
+        value = doc.get(name)
+        if isinstance(value, list):
+            for v in value:
+                if isinstance(v, dict):
+                    out |= {f"extra:{name}.{k}" for k in v if k not in ("id", "name")}
+    typed = decode_body(body)
+    for name in DOCUMENT_FIELDS:
+        present = doc.get(name) is not None
+        if not present and name != "description":
+            out.add(f"missing:{name}")
+        if present and typed[name] is None:
+            out.add(f"type:{name}")
+    return sorted(out)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_strict_check_matches_brute_force(spark, folder):
+    root = data_dir(folder)
+    want = {}
+    for doc_id, body, at in duck(root).execute("select doc_id, body, indexed_at from movie_docs").fetchall():
+        p = problems_of(body)
+        if p:
+            want[(doc_id, _norm(at))] = p
+    got = {(r["doc_id"], _norm(r["indexed_at"])): r["problems"]
+           for r in index.strict_schema_check(spark, root).collect()}
+    assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_current_documents_match_brute_force(spark, folder):
+    root = data_dir(folder)
+    want = current_index(root)
+    got = {r["doc_id"]: r for r in index.current_index_documents(spark, root).collect()}
+    assert set(got) == set(want)
+    for key, row in got.items():
+        assert row["parsed"] == (want[key] is not None)
+        for f in DOCUMENT_FIELDS[1:]:
+            assert _norm(row[f]) == _norm(None if want[key] is None else want[key][f])
