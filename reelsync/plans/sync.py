@@ -202,12 +202,13 @@ DEFAULT_PERSON_SINCE = _dt.datetime(2021, 7, 15, 8, 30, tzinfo=UTC)
 DEFAULT_GENRE_SINCE = _dt.datetime(2021, 6, 22, tzinfo=UTC) - _dt.timedelta(seconds=1)
 
 
-def _start(spark: SparkSession, root: str, job: str) -> tuple[FilmSource, SyncTargets, dict]:
-    """Source tables, fresh targets, and the saved state committed as the targets' state."""
+def _start(spark: SparkSession, root: str, job: str, seed: bool = False) -> tuple[FilmSource, SyncTargets, dict]:
+    """Source tables, fresh targets and the saved state (also committed as their state when ``seed``)."""
     src = load_source(spark, root)
     targets = SyncTargets.fresh(spark, job)
     saved = saved_watermarks(read_table(spark, root, "sync_checkpoints"))
-    targets.state.commit(saved)
+    if seed:
+        targets.state.commit(saved)
     return src, targets, saved
 
 
@@ -253,8 +254,8 @@ def genre_refresh(spark: SparkSession, root: str, lo=DEFAULT_GENRE_SINCE) -> Dat
 
 def sync_cycle_job(spark: SparkSession, root: str) -> DataFrame:
     """One scheduled cycle from the saved state; returns the documents it indexed."""
-    src, targets, _ = _start(spark, root, "sync_cycle")
-    return written_documents(targets, sync_cycle(src, targets))
+    src, targets, saved = _start(spark, root, "sync_cycle")
+    return written_documents(targets, sync_cycle(src, targets, saved))
 
 
 def full_rebuild_job(spark: SparkSession, root: str) -> DataFrame:
@@ -270,7 +271,7 @@ def resume_after_failure(spark: SparkSession, root: str) -> DataFrame:
     Returns the index after the rerun, restricted to the films the cycle affects.
     The failed run commits no watermark, so the rerun starts from the same state.
     """
-    src, targets, saved = _start(spark, root, "resume_after_failure")
+    src, targets, saved = _start(spark, root, "resume_after_failure", seed=True)
     try:
         sync_cycle(src, targets, fail_after_part=True)
     except SyncInterrupted:
@@ -289,8 +290,8 @@ def cycle_report(spark: SparkSession, root: str) -> DataFrame:
 
     ``kind, idle, loaded, rejected, changed_films, changed_people, changed_genres``.
     """
-    src, targets, _ = _start(spark, root, "cycle_report")
-    sync_cycle(src, targets)
+    src, targets, saved = _start(spark, root, "cycle_report")
+    sync_cycle(src, targets, saved)
     return spark.read.parquet(targets.report_root).drop("cycle")
 
 
@@ -299,10 +300,10 @@ MAX_CYCLES = 10
 
 def sync_until_idle(spark: SparkSession, root: str, max_cycles: int = MAX_CYCLES) -> DataFrame:
     """Run cycles from the saved state until one finds nothing to do: ``cycle, loaded, rejected, idle``."""
-    src, targets, _ = _start(spark, root, "sync_until_idle")
+    src, targets, saved = _start(spark, root, "sync_until_idle")
     rows = []
     for number in range(1, max_cycles + 1):
-        result = sync_cycle(src, targets)
+        result = sync_cycle(src, targets, saved if number == 1 else None)
         rows.append((number, result.loaded, result.rejected, result.idle))
         if result.idle:
             break
