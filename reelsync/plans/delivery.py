@@ -25,9 +25,14 @@ def bulk_delivery(spark: SparkSession, root: str, transport=None, parallelism: i
 
 
 def title_cleanup(film: DataFrame) -> DataFrame:
-    """Keyed changes that strip leading and trailing blanks from film titles: ``id, title``."""
+    """Keyed changes that strip leading and trailing blanks from film titles: ``id, title``.
+
+    One change per id: repeated film rows give one change, and an id whose rows would
+    strip to different titles takes the greatest (the film table is keyed by id).
+    """
     stripped = strip(F.col("title"))
-    return film.where(F.col("title") != stripped).select("id", stripped.alias("title"))
+    changes = film.where(F.col("title") != stripped).select("id", stripped.alias("title"))
+    return relational.one_change_per_key(changes, "id")
 
 
 def relational_write_back(spark: SparkSession, root: str) -> DataFrame:
@@ -35,7 +40,7 @@ def relational_write_back(spark: SparkSession, root: str) -> DataFrame:
 
     The updated table is written as a new copy under the run folder (a JDBC target
     would take it through :func:`reelsync.sinks.relational.write_jdbc` into a staging
-    table).  Returns ``id, title, rows_affected``.
+    table).  Returns ``id, title, rows_affected``, one row per changed id.
     """
     run = new_run_folder(spark, "relational_write_back")
     film = read_table(spark, root, "filmwork")

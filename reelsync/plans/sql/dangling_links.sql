@@ -1,12 +1,14 @@
--- Bridge rows with a missing film, person or genre.
+-- Bridge rows with a missing film, person or genre; a NULL reference matches no row.
 SELECT * FROM (
-    SELECT 'person_filmwork' AS table_name, id AS link_id,
-        list_filter([CASE WHEN film_work_id NOT IN (SELECT id FROM filmwork) THEN 'film' END,
-                     CASE WHEN person_id NOT IN (SELECT id FROM person) THEN 'person' END], lambda x: x IS NOT NULL) AS missing
-    FROM person_filmwork
+    SELECT 'person_filmwork' AS table_name, b.id AS link_id,
+        list_filter([CASE WHEN NOT EXISTS (SELECT 1 FROM filmwork f WHERE f.id = b.film_work_id) THEN 'film' END,
+                     CASE WHEN NOT EXISTS (SELECT 1 FROM person p WHERE p.id = b.person_id) THEN 'person' END],
+                    lambda x: x IS NOT NULL) AS missing
+    FROM person_filmwork b
     UNION ALL
-    SELECT 'genre_film_work', id,
-        list_filter([CASE WHEN film_work_id NOT IN (SELECT id FROM filmwork) THEN 'film' END,
-                     CASE WHEN genre_id NOT IN (SELECT id FROM genre) THEN 'genre' END], lambda x: x IS NOT NULL)
-    FROM genre_film_work
+    SELECT 'genre_film_work', b.id,
+        list_filter([CASE WHEN NOT EXISTS (SELECT 1 FROM filmwork f WHERE f.id = b.film_work_id) THEN 'film' END,
+                     CASE WHEN NOT EXISTS (SELECT 1 FROM genre g WHERE g.id = b.genre_id) THEN 'genre' END],
+                    lambda x: x IS NOT NULL)
+    FROM genre_film_work b
 ) WHERE len(missing) > 0

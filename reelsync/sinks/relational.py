@@ -10,13 +10,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 
+def one_change_per_key(updates: DataFrame, key: str) -> DataFrame:
+    """``updates`` with one row per ``key``: the greatest change of each key."""
+    changed = [c for c in updates.columns if c != key]
+    return (updates.groupBy(key).agg(F.max(F.struct(*changed)).alias("_change"))
+            .select(key, *[F.col("_change")[c].alias(c) for c in changed]))
+
+
 def apply_keyed_updates(table: DataFrame, updates: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """Set the columns of ``updates`` on the ``table`` rows with the same ``key``.
 
-    ``updates`` holds ``key`` plus the columns to set (one row per key).  Returns the
-    updated table and a report ``key, rows_affected``.
+    ``updates`` holds ``key`` plus the columns to set.  A key given more than once
+    takes its greatest change (compared as a struct of the set columns), so the
+    result does not depend on row order.  Returns the updated table and a report
+    ``key, rows_affected`` with one row per updated key.
     """
     changed = [c for c in updates.columns if c != key]
+    updates = one_change_per_key(updates, key)
     staged = updates.select(key, *[F.col(c).alias(f"_new_{c}") for c in changed]).withColumn("_hit", F.lit(True))
     joined = table.join(staged, key, "left")
     updated = joined.select(*[

@@ -19,6 +19,7 @@ QUERIES = {
     "reject_reasons": catalogue.reject_reasons,
     "film_credit_summary": catalogue.film_credit_summary,
     "film_lookup": catalogue.film_lookup,
+    "source_extract": catalogue.source_extract,
     "titles_sorted": catalogue.titles_sorted,
     "source_watermarks": catalogue.source_watermarks,
     "checkpoint_state": catalogue.checkpoint_state,
@@ -96,3 +97,21 @@ def test_salted_path_matches_sql(spark, name, monkeypatch):
     got = spark_rows(QUERIES[name](spark, root), columns)
     ok, why = same_rows(got, want)
     assert ok, f"{name} (salted): {why}"
+
+
+@pytest.mark.parametrize("name", ["dangling_links", "duplicate_links", "source_extract"])
+def test_null_references_match_sql(spark, name):
+    """NULL ids in the film table and in both bridges: a NULL reference matches no row."""
+    from tests.fixture import CREATED, CREDITS, FILMS, GENRE_LINKS, write_catalogue
+    # made-up rows with missing keys, one of them repeated
+    films = FILMS + [(None, "No key", "Made up", 1.0, "movie", CREATED, CREATED)]
+    credits = CREDITS + [(None, "p1", "actor"), ("f1", None, "actor"), (None, None, None), (None, None, None)]
+    links = GENRE_LINKS + [(None, "g1"), ("f2", None), ("f2", None)]
+    root = write_catalogue(spark, films=films, credits=credits, genre_links=links)
+    columns, want = duck_rows(duck(root), reference_sql(name))
+    got = spark_rows(QUERIES[name](spark, root), columns)
+    ok, why = same_rows(got, want)
+    assert ok, f"{name} with NULL references: {why}"
+    if name == "dangling_links":
+        flagged = {tuple(r["missing"]) for r in QUERIES[name](spark, root).collect()}
+        assert ("film", "person") in flagged and ("genre",) in flagged

@@ -70,6 +70,29 @@ def test_keyed_updates_report_rows_affected(spark):
     assert sorted(map(tuple, report.collect())) == [("a", 1), ("zz", 0)]
 
 
+def test_keyed_updates_take_one_change_per_key(spark):
+    table = spark.createDataFrame([("a", " x "), ("a", "y"), ("b", "z")], "id string, title string")
+    updates = spark.createDataFrame([("a", "w"), ("a", "x"), ("a", "x")], "id string, title string")
+    updated, report = relational.apply_keyed_updates(table, updates, "id")
+    assert sorted(map(tuple, updated.collect())) == [("a", "x"), ("a", "x"), ("b", "z")]
+    assert sorted(map(tuple, report.collect())) == [("a", 2)]
+
+
+def test_write_back_job_matches_brute_force(spark):
+    from tests.fixture import CREATED, write_catalogue
+    # made-up titles: blanks around them, Unicode spaces, a repeated row, NULL and blank-only titles
+    titles = [("f1", "  Star Road "), ("f1", "  Star Road "), ("f2", "Clean"), ("f3", None),
+              ("f4", "\u3000Wide\t"), ("f5", "   "), ("f6", " b "), ("f6", " a "), ("f7", "Inner  blanks")]
+    films = [(i, t, "Made up", 5.0, "movie", CREATED, CREATED) for i, t in titles]
+    got = sorted(map(tuple, delivery.relational_write_back(spark, write_catalogue(spark, films=films)).collect()))
+    changes = {}
+    for fid, title in titles:
+        if title is not None and title.strip() != title:
+            changes.setdefault(fid, set()).add(title.strip())
+    want = sorted((fid, max(new), sum(1 for i, _ in titles if i == fid)) for fid, new in changes.items())
+    assert got == want
+
+
 def test_jdbc_round_trip_in_embedded_database(spark):
     url = "jdbc:derby:memory:reelsync_test;create=true"
     films = spark.createDataFrame([(i, f"film {i}") for i in range(100)], "id int, title string")
