@@ -26,7 +26,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, StructType
 from xxhash import xxh3_128_digest
 from zstandard import ZstdCompressor, ZstdDecompressor
 
@@ -125,7 +125,9 @@ def repeated_cells(docs: DataFrame, text_column: str, width: int, cell_bits: int
             yield pa.RecordBatch.from_arrays([pa.array(parts, pa.int32()), pa.array(steps, pa.binary())], ["part", "steps"])
 
         for batch in _slices(batches):
-            held.append(_cells(known.windows(utf8(batch.column(0)), width)[0], cell_bits))
+            hashes, _, row, _ = known.windows(utf8(batch.column(0)), width)
+            _, once = np.unique(hashes ^ (row.astype(np.uint64) * STEPS[0]), return_index=True)  # repeats within a document don't count
+            held.append(_cells(hashes[once], cell_bits))
             if sum(len(x[0]) for x in held) >= GATHERED:
                 yield from out()
                 held = []
@@ -166,15 +168,21 @@ def _text_key(text: Column) -> Column:
 
 
 def covered_windows(docs: DataFrame, id_column: str, text_column: str, width: int, cell_bits: int) -> DataFrame:
-    """(id, key, start) of each window that also starts in a document with a smaller identifier."""
+    """The windows that also start in a document with a smaller identifier: id, key, and either start or starts (4 bytes each)."""
     spark = docs.sparkSession
     sketch = spark.sparkContext.broadcast(repeated_cells(docs, text_column, width, cell_bits))
-    names = ["hash", "place", "id", "key", "covered"]
     id_type = docs.schema[id_column].dataType
-    fields = [StructField("hash", LongType()), StructField("place", LongType()), StructField("id", id_type), StructField("key", IntegerType()), StructField("covered", BooleanType())]
+    fields = [
+        StructField("hash", LongType()), StructField("place", LongType()), StructField("id", id_type), StructField("key", IntegerType()),
+        StructField("starts", BinaryType()),
+    ]
 
     def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Windows estimated to be repeated. `place` holds 32 more bits of hash, then the window's start."""
+        """Windows estimated to be repeated. `place` holds 32 more bits of hash, then the window's start.
+
+        The smallest identifier with a window speaks for the batch. For the others it is settled that the window is
+        covered; these have one row a document.
+        """
         known = WordCodes()
         for whole in batches:
             found = []
@@ -187,36 +195,40 @@ def covered_windows(docs: DataFrame, id_column: str, text_column: str, width: in
             if not found:
                 continue
             hashes, more, row, start = (np.concatenate(x) for x in zip(*found, strict=True))
-            # the smallest identifier with each window speaks for the batch; the others' windows are covered
             rank = pc.rank(whole.column(0), null_placement="at_end", tiebreaker="min").to_numpy()[row]
             order = np.lexsort((rank, more, hashes))
-            hashes, more, row, start, rank = (x[order] for x in (hashes, more, row, start, rank))
             new = np.ones(len(order), bool)
-            new[1:] = (hashes[1:] != hashes[:-1]) | (more[1:] != more[:-1])
-            covered = rank > rank[np.flatnonzero(new)][np.cumsum(new) - 1]
-            rows = pa.array(row)
+            new[1:] = (np.diff(hashes[order]) != 0) | (np.diff(more[order]) != 0)
+            covered = np.zeros(len(order), bool)
+            covered[order] = rank[order] > rank[order[new]][np.cumsum(new) - 1]
+            place = more << np.uint64(32) | start.astype(np.uint64)
+            own, at = np.unique(row[covered], return_index=True)
+            settled = [x.astype("<i4").tobytes() for x in np.split(start[covered], at[1:])] if len(own) else []
+            rows = pa.array(np.append(row[~covered], own))
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(hashes.view(np.int64)), pa.array((more << np.uint64(32) | start.astype(np.uint64)).view(np.int64)),
-                    whole.column(0).take(rows), whole.column(2).take(rows), pa.array(covered),
+                    pa.array(np.append(hashes[~covered], hashes[covered][at]).view(np.int64)),
+                    pa.array(np.append(place[~covered], place[covered][at]).view(np.int64)),
+                    whole.column(0).take(rows), whole.column(2).take(rows),
+                    pa.array([None] * int((~covered).sum()) + settled, pa.binary()),
                 ],
-                names,
+                [field.name for field in fields],
             )
 
     keyed = docs.select(docs[id_column].alias("id"), docs[text_column].alias("text"), _text_key(docs[text_column]).alias("key"))
-    # covered windows pass the grouping by a hash of their own, which spreads them
-    own = F.when(F.col("covered"), F.xxhash64("id", "place")).otherwise(F.shiftright("place", 32))
     windows = keyed.mapInArrow(repeated, StructType(fields))
-    least = F.min("id").over(Window.partitionBy("hash", own, "covered"))
-    smaller = F.col("covered") | (F.coalesce(least < F.col("id"), F.isnull("id") & F.isnotnull(least)))
-    return windows.withColumn("smaller", smaller).where("smaller").select("id", "key", F.col("place").bitwiseAND(F.lit(2**31 - 1)).cast("int").alias("start"))
+    least = F.min("id").over(Window.partitionBy("hash", F.shiftright("place", 32)))
+    smaller = F.coalesce(least < F.col("id"), F.isnull("id") & F.isnotnull(least))
+    start = F.when(F.isnull("starts"), F.col("place").bitwiseAND(F.lit(2**31 - 1)).cast("int"))
+    return windows.withColumn("smaller", smaller).where("smaller or starts is not null").select("id", "key", start.alias("start"), "starts")
 
 
-def _removed(words: int, starts: list[int], width: int) -> np.ndarray:
+def _removed(words: int, starts: np.ndarray, width: int) -> np.ndarray:
     """Whether each word lies in one of the windows."""
     edges = np.zeros(words + width + 1, np.int64)
+    starts = np.unique(starts)
     edges[starts] += 1
-    edges[np.array(starts) + width] -= 1
+    edges[starts + width] -= 1
     return np.cumsum(edges)[:words] > 0
 
 
@@ -225,12 +237,13 @@ def cut_repeats(
 ) -> DataFrame:
     """For each document: row (all its columns), n_words, n_removed and kept_text, the words that stay joined by single spaces."""
 
-    def cut(texts: pa.Array, starts: pa.Array) -> pa.Array:
+    def cut(texts: pa.Array, one_by_one: pa.Array, settled: pa.Array) -> pa.Array:
         counts, removed, kept = [], [], []
-        for text, own in zip(utf8(texts), starts, strict=True):
+        for text, single, several in zip(utf8(texts), one_by_one, settled, strict=True):
             words = text.split()
-            if own.is_valid:
-                gone = _removed(len(words), own.as_py(), width)
+            if single.is_valid:
+                starts = [single.values.to_numpy(), *(np.frombuffer(x, "<i4") for x in several.as_py())]
+                gone = _removed(len(words), np.concatenate(starts), width)
                 words, n = [word for word, out in zip(words, gone, strict=True) if not out], len(words)
             else:
                 n = len(words)
@@ -240,11 +253,12 @@ def cut_repeats(
         return pa.StructArray.from_arrays([pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())], ["n_words", "n_removed", "kept_text"])
 
     covered = covered_windows(docs, id_column, text_column, width, cell_bits)
-    starts = covered.groupBy("id", "key").agg(F.collect_set("start").alias("starts"))  # of one document: no more than its words
+    # of one document: no more than its words
+    starts = covered.groupBy("id", "key").agg(F.collect_list("start").alias("single"), F.collect_list("starts").alias("settled"))
     rows = docs.select(F.struct("*").alias("row"), docs[id_column].alias("own"), _text_key(docs[text_column]).alias("of"))
     met = rows.join(starts, rows["own"].eqNullSafe(starts["id"]) & (rows["of"] == starts["key"]), "left")
     result = F.arrow_udf(cut, "n_words long, n_removed long, kept_text string")
-    return met.select("row", result(F.col("row")[text_column], "starts").alias("cut")).select("row", "cut.*")
+    return met.select("row", result(F.col("row")[text_column], "single", "settled").alias("cut")).select("row", "cut.*")
 
 
 def without_repeats(docs: DataFrame, width: int = 13, cell_bits: int = 28, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

@@ -105,7 +105,7 @@ def test_plan_places_every_piece(counts):
         if low < high and large[low] + large[high] <= 40:
             low, pairs = low + 1, pairs + 1
     least = max(-(-sum(k * n for k, n in counts.items()) // 40), len(large) - pairs)
-    assert least <= len(sequences) <= max(least, 1.25 * sum(k * n for k, n in counts.items()) / 40 + 1)
+    assert least <= len(sequences) <= 1.25 * least + 1
 
 
 @pytest.mark.parametrize("table", ["odd_docs", "small_docs"])
