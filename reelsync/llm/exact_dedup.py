@@ -48,23 +48,21 @@ def _grouped(docs: DataFrame, id_column: str, text_column: str, keep: str) -> tu
     sliced = F.xxhash64(*_range_key(text)).isin(frequent) if frequent else F.lit(False)
     slice_of = F.pmod(F.xxhash64(docs[id_column]), F.lit(SLICES)).cast("int")
 
-    def group(part: DataFrame, slice_column: Column) -> DataFrame:
-        keys = [*_range_key(text), slice_column]
-        ranges = part.repartitionByRange(*keys).select(
-            F.struct("*").alias("row"), docs[id_column].alias("id"), lower_ascii(text).alias("norm"),
-            *(key.alias(f"key{i}") for i, key in enumerate(keys)),
-        )
+    def group(part: DataFrame, *slice_column: Column) -> DataFrame:
+        keys = [key.alias(f"key{i}") for i, key in enumerate([*_range_key(text), *slice_column])]
+        names = [f"key{i}" for i in range(len(keys))]
+        ranges = part.select(F.struct("*").alias("row"), docs[id_column].alias("id"), *keys).repartitionByRange(*names)
+        ranges = ranges.withColumn("norm", lower_ascii(F.coalesce(F.col("row")[text_column], F.lit(""))))
         first = F.col("id").asc_nulls_last() if keep == "smallest" else F.col("id").desc_nulls_last()
-        ranked = Window.partitionBy("key0", "key1", "key2", "key3", "norm").orderBy(first)
+        ranked = Window.partitionBy(*names, "norm").orderBy(first)
         whole = ranked.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         return ranges.select(
-            "row", "id", F.col("key3").alias("slice"), F.sha2("norm", 256).alias("digest"),
+            "row", "id", (F.col(names[-1]) if slice_column else F.lit(0)).alias("slice"), F.sha2("norm", 256).alias("digest"),
             F.first("id").over(whole).alias("best"), F.count(F.lit(1)).over(whole).alias("size"),
             F.row_number().over(ranked).alias("rank"),
         )
 
-    none = F.lit(0) * F.octet_length(text)
-    return group(docs.where(~sliced), none), group(docs.where(sliced), slice_of)
+    return group(docs.where(~sliced)), group(docs.where(sliced), slice_of)
 
 
 def find_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", keep: str = "smallest") -> DataFrame:
