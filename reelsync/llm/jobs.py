@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelsync.llm import byte_bpe, exact_dedup, packing, sharding, simhash, substring_dedup, token_files
+from reelsync.llm import byte_bpe, exact_dedup, html_text, packing, quality_classifier, quality_rules, sharding, simhash, substring_dedup, token_files
 from reelsync.session import new_run_folder, shared_root
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -29,6 +29,37 @@ def _tokenizer(name: str, tokenizers: str | None) -> str:
     return os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], name)
 
 
+def _held_out(doc_id: Column) -> Column:
+    """Whether a document is kept for measuring the classifier, and never learnt from."""
+    return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1, F.lit(False))
+
+
+def with_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents with the columns held_out, score and predicted behind their own, in a struct `row`."""
+    weights = quality_classifier.fit(docs, labels.where(~_held_out(F.col("doc_id"))), "quality")
+    scored = docs.select(F.struct("*").alias("row"), _held_out(docs["doc_id"]).alias("held_out"), quality_classifier.score(docs["text"], weights).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is of good quality, learnt from two thirds of the labelled ones."""
+    scored = with_quality(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+    return scored.select("row.doc_id", "held_out", "score", "predicted")
+
+
+def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and compression limits for each document, and whether it passes them."""
+    docs = _table(spark, folder, "documents")
+    return docs.select("doc_id", quality_rules.judge(docs["text"]).alias("found")).select("doc_id", "found.*")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each web page."""
+    pages = _table(spark, folder, "pages")
+    found = pages.select("page_id", "url", html_text.main_text(pages["html"], html_text.fit(pages)).alias("text"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose texts are equal but for the case of A-Z; the largest doc_id of each stays."""
     return exact_dedup.find_copies(_table(spark, folder, "documents"), keep="largest").withColumnRenamed("id", "doc_id")
