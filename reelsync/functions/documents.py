@@ -31,9 +31,14 @@ def document_struct() -> Column:
 
 
 def parsed_body(body: Column) -> Column:
-    """Body as VARIANT when it is a JSON object, else NULL."""
-    v = F.try_parse_json(body)
-    return F.when(F.schema_of_variant(v).startswith("OBJECT"), v)
+    """Body as VARIANT when it is a JSON object and nothing else, else NULL.
+
+    The parser stops after the first value, so the body is read as the first of exactly two
+    elements of an array: text behind the object then breaks the array or adds elements.
+    """
+    items = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), body, F.lit(",0]"))), "$", "array<variant>")
+    first = F.get(items, F.lit(0))
+    return F.when((F.size(items) == 2) & F.schema_of_variant(first).startswith("OBJECT"), first)
 
 
 def field(v: Column, name: str) -> Column:

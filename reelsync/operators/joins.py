@@ -1,45 +1,36 @@
 """Joins of a large fact/bridge table to a dimension keyed by a unique id.
 
-When the dimension has at most ``BROADCAST_MAX_ROWS`` rows (counted, not guessed) it
-is broadcast: every task joins its own fact rows locally, there is no shuffle of the
-fact side and therefore no skew.
-
-Beyond that bound the join is a shuffle join, and one person (a placeholder record)
-or one genre may hold a large share of all bridge rows, which would all land in one
-task.  Those hot keys are found exactly with a map-side pre-aggregated count; at
-most ``1 / hot_share`` keys can each hold ``hot_share`` of the rows, so the list is
-bounded whatever the data size.  Fact rows of a hot key get a salt (a hash of the
-row, modulo ``salts``) and the dimension row of each hot key is repeated once per
-salt, so the shuffle join on (key, salt) spreads every hot key over ``salts`` tasks
-in a single pass over the fact table.  Cold keys keep salt 0.
+One person (a placeholder record) or one genre may hold a large share of all bridge
+rows, which a shuffle join would send to one task.  Such hot keys are found in one pass by
+a heavy-hitter sketch; at most ``1 / hot_share`` keys can each hold ``hot_share`` of the
+rows, so the list is bounded whatever the data size.  Fact rows of a hot key get a salt (a
+hash of the row, modulo ``salts``) and the dimension row of each hot key is repeated once
+per salt, so the join on (key, salt) spreads every hot key over ``salts`` tasks.  Cold
+keys keep salt 0.  The sketch only decides how rows are spread, never which rows join.
+
+Spark broadcasts the dimension where its size in bytes allows, as for any other join.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-# A key holding at least this share of the fact rows is joined by broadcast.
+# A key holding at least this share of the fact rows is spread over several tasks.
 DEFAULT_HOT_SHARE = 0.01
-# A dimension with at most this many rows (two short columns each) is broadcast whole.
-BROADCAST_MAX_ROWS = 200_000
-
-
-def fits_broadcast(dim: DataFrame) -> bool:
-    """True when ``dim`` has at most ``BROADCAST_MAX_ROWS`` rows (one counting job)."""
-    return dim.limit(BROADCAST_MAX_ROWS + 1).count() <= BROADCAST_MAX_ROWS
+# Keys the heavy-hitter sketch keeps track of, for each key it may report.
+TRACKED_PER_KEY = 100
 
 
 def hot_keys(fact: DataFrame, key: str, hot_share: float = DEFAULT_HOT_SHARE) -> list:
-    """Non-NULL values of ``key`` holding at least ``hot_share`` of the rows of ``fact``.
+    """Non-NULL values of ``key`` holding about ``hot_share`` or more of its rows in ``fact``.
 
     Returns at most ``1 / hot_share`` values.
     """
-    counts = fact.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    total = fact.count()
-    if total == 0:
-        return []
-    threshold = max(1.0, hot_share * total)
-    return [row[0] for row in counts.where(F.col("n") >= threshold).select(key).collect()]
+    most = int(1 / hot_share)
+    found = fact.where(F.col(key).isNotNull()).agg(
+        F.count(F.lit(1)).alias("total"),
+        F.expr(f"approx_top_k({key}, {most}, {most * TRACKED_PER_KEY})").alias("top")).first()
+    return [item["item"] for item in found["top"] or [] if item["count"] >= hot_share * found["total"]]
 
 
 def salted_join(fact: DataFrame, dim: DataFrame, key: str, how: str, keys: list, salts: int) -> DataFrame:
@@ -53,19 +44,13 @@ def salted_join(fact: DataFrame, dim: DataFrame, key: str, how: str, keys: list,
 
 
 def hot_key_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner",
-                 hot_share: float = DEFAULT_HOT_SHARE, known_hot=None, small_dim: bool | None = None,
-                 salts: int | None = None) -> DataFrame:
+                 hot_share: float = DEFAULT_HOT_SHARE, known_hot=None, salts: int | None = None) -> DataFrame:
     """``fact.join(dim, key, how)`` that stays balanced when a few keys dominate ``fact``.
 
     ``dim`` must be unique in ``key``.  ``how`` is one of inner, left, left_semi, left_anti.
-    ``small_dim`` passes an earlier :func:`fits_broadcast` result; ``known_hot`` (a list,
-    or a function returning one) passes hot keys found earlier, for example over the
-    whole table ``fact`` was taken from, instead of scanning ``fact`` again.
+    ``known_hot`` (a list, or a function returning one) passes hot keys found earlier, for
+    example over the whole table ``fact`` was taken from, instead of scanning ``fact`` again.
     """
-    if small_dim is None:
-        small_dim = fits_broadcast(dim)
-    if small_dim:
-        return fact.join(F.broadcast(dim), key, how)
     if known_hot is None:
         keys = hot_keys(fact, key, hot_share)
     else:

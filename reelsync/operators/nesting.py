@@ -42,8 +42,7 @@ def credited_people(src: FilmSource) -> DataFrame:
     credits = src.credits.select("film_work_id", "person_id", F.col("role").alias("person_role"))
     people = src.person.select(F.col("id").alias("person_id"), F.col("full_name").alias("person_name"))
     return hot_key_join(credits, people, "person_id", "inner",
-                        known_hot=src.hot_keys_of("credits", "person_id"),
-                        small_dim=src.fits_broadcast("person"))
+                        known_hot=src.hot_keys_of("credits", "person_id"))
 
 
 def linked_genre_names(src: FilmSource) -> DataFrame:
@@ -51,8 +50,7 @@ def linked_genre_names(src: FilmSource) -> DataFrame:
     links = src.genre_links.select("film_work_id", "genre_id")
     genres = src.genre.select(F.col("id").alias("genre_id"), "name")
     return hot_key_join(links, genres, "genre_id", "left",
-                        known_hot=src.hot_keys_of("genre_links", "genre_id"),
-                        small_dim=src.fits_broadcast("genre")).select("film_work_id", "name")
+                        known_hot=src.hot_keys_of("genre_links", "genre_id")).select("film_work_id", "name")
 
 
 def persons_branch(credited: DataFrame) -> DataFrame:

@@ -129,20 +129,20 @@ def bulk_export(spark: SparkSession, root: str) -> DataFrame:
     return exported
 
 
-DEFAULT_LOOKUP_ID = None
+def film_lookup(spark: SparkSession, root: str, film_id: str | None = None, person_id: str | None = None,
+                genre_id: str | None = None) -> DataFrame:
+    """The current document plus ``valid`` of one film, or of each film of a person or genre; no date floor.
 
-
-def film_lookup(spark: SparkSession, root: str, film_id: str | None = DEFAULT_LOOKUP_ID) -> DataFrame:
-    """The current document of one film (matched exactly) plus ``valid``; no date floor.
-
-    Without an id, looks up the film with the smallest id.
+    Ids are matched exactly.  Without any id, looks up the film with the smallest id.
     """
     src = load_source(spark, root)
-    if film_id is None:
-        keys = src.film.agg(F.min("id").alias("id"))
+    if person_id is not None:
+        scope = src.restrict(src.credits.where(F.col("person_id") == person_id).select(F.col("film_work_id").alias("id")))
+    elif genre_id is not None:
+        scope = src.restrict(src.genre_links.where(F.col("genre_id") == genre_id).select(F.col("film_work_id").alias("id")))
     else:
-        keys = spark.createDataFrame([(film_id,)], "id string")
-    checked = validation.with_errors(nesting.film_documents(src.restrict(keys)))
+        scope = src.of_film(src.film.agg(F.min("id")).first()[0] if film_id is None else film_id)
+    checked = validation.with_errors(nesting.film_documents(scope))
     return checked.select("id", "valid", *nesting.DOCUMENT_FIELDS[1:])
 
 

@@ -12,16 +12,22 @@ from reelsync.sources.catalog import read_table
 
 
 def bulk_delivery(spark: SparkSession, root: str, transport=None, parallelism: int | None = None) -> DataFrame:
-    """Deliver every valid document as a bulk action, in batches with retries; summary of the run.
+    """Deliver every valid document as a bulk action, in batches; summary of the run.
 
-    Without a transport the batches go to a delivery folder under the run folder.
+    Without a transport Spark writes the batches to a folder under the run folder.  Actions that
+    the search service refuses are written to the run folder's ``refused``, and the job raises.
     """
     run = new_run_folder(spark, "bulk_delivery")
-    transport = transport or bulk.folder_transport(f"{run}/delivered")
-    report = bulk.deliver(ndjson_lines(bulk_actions(valid_documents(spark, root))), transport,
-                          parallelism=parallelism)
-    report.write.parquet(f"{run}/report")
-    return bulk.summary(spark.read.parquet(f"{run}/report"))
+    lines = ndjson_lines(bulk_actions(valid_documents(spark, root)))
+    if transport is None:
+        return bulk.summary(bulk.write_batches(lines, f"{run}/delivered"))
+    bulk.deliver(lines, transport, parallelism=parallelism).write.parquet(f"{run}/report")
+    report = spark.read.parquet(f"{run}/report")
+    bulk.refused_actions(report).write.parquet(f"{run}/refused")
+    total = bulk.summary(report)
+    if failed := total.first()["failed"]:
+        raise RuntimeError(f"the search service refused {failed} actions, kept in {run}/refused")
+    return total
 
 
 def title_cleanup(film: DataFrame) -> DataFrame:

@@ -91,15 +91,19 @@ def stage_documents(src: FilmSource, film_keys: DataFrame | None, staging_root:
     return spark.read.parquet(f"{staging_root}/documents/run={version}")
 
 
-def deliver(staged: DataFrame, targets: SyncTargets, fail_after_part: bool = False) -> tuple[str, int, int]:
-    """Upsert valid staged documents and quarantine rejects; returns (segment, loaded, rejected)."""
+def deliver(staged: DataFrame, targets: SyncTargets, fail_after_part: bool = False,
+            whole: bool = False) -> tuple[str, int, int]:
+    """Upsert valid staged documents and quarantine rejects; returns (segment, loaded, rejected).
+
+    With ``whole`` the documents replace the index instead.
+    """
     counts = {r["valid"]: r["n"] for r in staged.groupBy("valid").agg(F.count(F.lit(1)).alias("n")).collect()}
     valid = accepted(staged)
     if fail_after_part:
         first_part = valid.where(F.abs(F.hash("id")) % 2 == 0)
         targets.index.upsert(first_part)
         raise SyncInterrupted("injected failure after part of the documents were written")
-    segment = targets.index.upsert(valid)
+    segment = targets.index.replace(valid) if whole else targets.index.upsert(valid)
     targets.quarantine.write(rejects(staged))
     return segment, counts.get(True, 0), counts.get(False, 0)
 
@@ -129,11 +133,11 @@ def _changed_counts(src: FilmSource, intervals: Intervals) -> dict:
 
 def run_load(src: FilmSource, targets: SyncTargets, film_keys: DataFrame | None, commit: dict,
              kind: str, changed: dict | None = None, maxima: dict | None = None,
-             fail_after_part: bool = False, materialize_keys: bool = True) -> CycleResult:
+             fail_after_part: bool = False, materialize_keys: bool = True, whole: bool = False) -> CycleResult:
     """Stage, deliver, then commit ``commit`` as the new watermarks."""
     spark = src.film.sparkSession
     staged = stage_documents(src, film_keys, targets.staging_root, materialize_keys)
-    segment, loaded, rejected = deliver(staged, targets, fail_after_part)
+    segment, loaded, rejected = deliver(staged, targets, fail_after_part, whole)
     targets.state.commit(commit)
     result = CycleResult(kind, False, loaded, rejected, changed or {}, maxima or {}, segment,
                          staged.select("id"))
@@ -170,17 +174,20 @@ def refresh(src: FilmSource, targets: SyncTargets, saved: dict, sources=SOURCES,
 
 def sync_cycle(src: FilmSource, targets: SyncTargets, saved: dict | None = None,
                fail_after_part: bool = False) -> CycleResult:
-    """One scheduled cycle from the committed state (or ``saved``) of ``targets``."""
+    """One scheduled cycle from the committed state (or ``saved``) of ``targets``.
+
+    Without a film watermark it is a first load, unless no film has a change time.
+    """
     state = targets.state.current() if saved is None else saved
-    if state.get("filmwork") is None:
+    if state.get("filmwork") is None and src.film.where("modified is not null").limit(1).count():
         return initial_load(src, targets, fail_after_part=fail_after_part)
     return refresh(src, targets, state, SOURCES, fail_after_part)
 
 
 def full_rebuild(src: FilmSource, targets: SyncTargets) -> CycleResult:
-    """Every film, into a new index; watermarks reset to the maxima captured before reading."""
+    """Replace the index by every film's document; watermarks reset to the maxima captured before reading."""
     maxima = capture_maxima(src)
-    return run_load(src, targets, None, maxima, "rebuild", maxima=maxima)
+    return run_load(src, targets, None, maxima, "rebuild", maxima=maxima, whole=True)
 
 
 def written_documents(targets: SyncTargets, result: CycleResult) -> DataFrame:
@@ -295,16 +302,24 @@ def cycle_report(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(targets.report_root).drop("cycle")
 
 
-MAX_CYCLES = 10
+def scheduled_sync(spark: SparkSession, root: str, state_folder: str) -> CycleResult:
+    """One scheduled cycle whose index and watermarks last in ``state_folder``.
+
+    Call it at every tick with the same folder: the first call loads the films, later ones
+    what changed since the last, and a call on unchanged tables is idle.
+    """
+    return sync_cycle(load_source(spark, root), SyncTargets.under(spark, state_folder))
 
 
-def sync_until_idle(spark: SparkSession, root: str, max_cycles: int = MAX_CYCLES) -> DataFrame:
-    """Run cycles from the saved state until one finds nothing to do: ``cycle, loaded, rejected, idle``."""
+def sync_until_idle(spark: SparkSession, root: str) -> DataFrame:
+    """Run cycles from the saved state until one finds nothing to do: ``cycle, loaded, rejected, idle``.
+
+    Every cycle commits the maxima it has captured, so on tables that nobody changes the second is idle.
+    """
     src, targets, saved = _start(spark, root, "sync_until_idle")
-    rows = []
-    for number in range(1, max_cycles + 1):
-        result = sync_cycle(src, targets, saved if number == 1 else None)
-        rows.append((number, result.loaded, result.rejected, result.idle))
-        if result.idle:
-            break
+    result = sync_cycle(src, targets, saved)
+    rows = [(1, result.loaded, result.rejected, result.idle)]
+    while not result.idle:
+        result = sync_cycle(src, targets)
+        rows.append((len(rows) + 1, result.loaded, result.rejected, result.idle))
     return spark.createDataFrame(rows, "cycle long, loaded long, rejected long, idle boolean")

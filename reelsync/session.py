@@ -45,17 +45,17 @@ def _is_local(spark: SparkSession) -> bool:
 def shared_root(spark: SparkSession) -> str:
     """The shared folder jobs write their tables to: the session's ``spark.checkpoint.dir``.
 
-    On a cluster this setting must name shared storage (HDFS, S3, ...).  Only a local
-    session without the setting gets a fresh temporary folder of its own.
+    On a cluster this setting must name shared storage (HDFS, S3, ...).  A local session
+    without it uses its checkpoint folder, or a fresh temporary one.
     """
+    context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         if not _is_local(spark):
             raise ValueError("spark.checkpoint.dir must name a shared folder on a cluster")
-        root = tempfile.mkdtemp(prefix="reelsync-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+        root = context.getCheckpointDir() or tempfile.mkdtemp(prefix="reelsync-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 

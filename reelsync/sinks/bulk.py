@@ -1,131 +1,120 @@
-"""Bulk delivery of index actions to a live search service.
-
-Actions are sent from the executors, in batches of ``batch_size`` per task, so
-delivery scales with the number of partitions (``parallelism`` caps how many tasks
-talk to the service at once).  A batch that fails with a lost or refused connection
-is retried after a doubling delay (0.1 s, doubling while below 10 s, at most 100
-attempts); any other error fails the task, and Spark's task retry then re-sends the
-partition.  Re-sending is harmless: every action indexes a whole document by id.
-
-The transport is injected: a picklable factory returning ``send(ndjson_text) ->
-delivered_count``.  :func:`http_transport` posts to a search service's ``_bulk``
-endpoint; :func:`folder_transport` writes each batch as a file named by its
-content, for a shared folder that another process ships onward.
+"""Bulk delivery of index actions, to a folder or to a live search service.
+
+:func:`write_batches` lets Spark write the actions as text files of one batch each, so
+the folder may be in any store the cluster reaches; another process ships them onward.
+
+:func:`deliver` sends batches from the executors (``parallelism`` caps how many tasks
+talk to the service at once).  Lost connections and actions the service is too busy
+for are tried again within a time budget.  Actions it refuses for good are handed back in
+the report.  Any other error fails the task, and Spark's task retry sends the partition
+again, which is harmless: every action indexes a whole document by id.
+
+The transport is injected: a picklable factory returning ``send(actions) -> statuses``,
+one HTTP status for each action.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from reelsync.retry import keep_trying
+
 BATCH_SIZE = 100
-ATTEMPTS = 100
-FIRST_DELAY = 0.1
-DOUBLE_BELOW = 10.0
+# HTTP statuses of a service that is overloaded or restarting.
+BUSY = (429, 502, 503, 504)
 
-REPORT_DDL = "partition_id int, batch long, actions long, delivered long, attempts long"
+REPORT_DDL = ("partition_id int, batch long, actions long, delivered long, attempts long, "
+              "refused array<struct<action: string, status: int>>")
 
 
 def http_transport(url: str, timeout: float = 30.0):
-    """Factory of a sender that POSTs NDJSON to ``<url>/_bulk`` and counts successful items."""
+    """Factory of a sender that POSTs NDJSON to ``<url>/_bulk`` and returns each action's status."""
     def make():
         import json
         import urllib.error
         import urllib.request
 
-        def send(body: str) -> int:
+        def send(actions: list[str]) -> list[int]:
             request = urllib.request.Request(
-                url.rstrip("/") + "/_bulk", data=(body + "\n").encode("utf-8"),
+                url.rstrip("/") + "/_bulk", data=("\n".join(actions) + "\n").encode("utf-8"),
                 headers={"Content-Type": "application/x-ndjson"}, method="POST")
             try:
                 with urllib.request.urlopen(request, timeout=timeout) as response:
-                    reply = json.loads(response.read().decode("utf-8"))
+                    items = json.loads(response.read().decode("utf-8"))["items"]
             except urllib.error.HTTPError as error:
-                if error.code in (429, 502, 503, 504):
-                    raise ConnectionError(f"search service busy: HTTP {error.code}") from error
+                if error.code in BUSY:
+                    return [error.code] * len(actions)
                 raise RuntimeError(f"bulk request refused: HTTP {error.code}") from error
-            items = reply.get("items", [])
-            return sum(1 for item in items
-                       if 200 <= next(iter(item.values()), {}).get("status", 500) < 300)
+            except urllib.error.URLError as error:
+                if isinstance(error.reason, (ConnectionError, TimeoutError)):
+                    raise error.reason from error
+                raise
+            return [next(iter(item.values()))["status"] for item in items]
         return send
     return make
 
 
-def folder_transport(folder: str):
-    """Factory of a sender that writes each batch to ``folder`` as a file named by its content."""
-    def make():
-        import hashlib
-        import os
-
-        def send(body: str) -> int:
-            os.makedirs(folder, exist_ok=True)
-            name = hashlib.sha1(body.encode("utf-8")).hexdigest() + ".ndjson"
-            with open(os.path.join(folder, name), "w", encoding="utf-8") as handle:
-                handle.write(body + "\n")
-            return body.count("\n") // 2 + 1
-        return send
-    return make
+def write_batches(lines: DataFrame, folder: str, batch_size: int = BATCH_SIZE) -> DataFrame:
+    """Write bulk lines to a new ``folder``, one file a batch; the report is read back from the files."""
+    lines.select("value").write.option("maxRecordsPerFile", batch_size).text(folder)
+    written = lines.sparkSession.read.option("lineSep", "\n").text(folder)
+    actions = F.floor(F.count(F.lit(1)) / 2).cast("long")  # an action's metadata and its source
+    return (written.groupBy(F.input_file_name().alias("file")).agg(actions.alias("actions"))
+            .select("actions", F.col("actions").alias("delivered"), F.lit(1).cast("long").alias("attempts")))
 
 
 def deliver(lines: DataFrame, transport, batch_size: int = BATCH_SIZE, parallelism: int | None = None,
-            attempts: int = ATTEMPTS, first_delay: float = FIRST_DELAY,
-            double_below: float = DOUBLE_BELOW, sleep=None) -> DataFrame:
+            seconds: float = 300.0, sleep=None) -> DataFrame:
     """Send bulk lines (``value``: action and source line of one document) in batches.
 
-    Returns one report row per batch: partition, batch number, actions, delivered, attempts.
+    Returns one report row per batch: partition, batch number, actions, delivered, attempts and
+    the refused actions.  A batch is given up, failing its task, after ``seconds``.
     """
     source = lines.select("value")
     if parallelism:
         source = source.repartition(parallelism)
     source = source.withColumn("partition_id", F.spark_partition_id())
 
-    def run(batches):
+    def run(frames):
         import time
         import pandas as pd
 
         send = transport()
-        pause = sleep or time.sleep
-        pending, partition, number = [], None, 0
-
-        def flush():
-            nonlocal number
-            delay, tries = first_delay, 0
-            body = "\n".join(pending)
-            while True:
-                tries += 1
-                try:
-                    delivered = send(body)
-                    break
-                except (ConnectionError, TimeoutError, OSError):
-                    if tries >= attempts:
-                        raise
-                    pause(delay)
-                    if delay < double_below:
-                        delay *= 2
-            number += 1
-            return (partition, number, len(pending), delivered, tries)
-
-        columns = ["partition_id", "batch", "actions", "delivered", "attempts"]
-        for frame in batches:
-            if frame.empty:
-                continue
-            partition = int(frame["partition_id"].iloc[0])
-            values = frame["value"].tolist()
-            rows, start = [], 0
-            while start < len(values):
-                take = batch_size - len(pending)
-                pending.extend(values[start:start + take])
-                start += take
+
+        def report(partition: int, number: int, actions: list[str]) -> pd.DataFrame:
+            refused, waiting = [], actions
+
+            def attempt() -> None:
+                nonlocal waiting
+                answered = list(zip(waiting, send(waiting), strict=True))
+                refused.extend({"action": a, "status": s} for a, s in answered if s >= 300 and s not in BUSY)
+                waiting = [a for a, s in answered if s in BUSY]
+                if waiting:
+                    raise ConnectionError(f"the service was too busy for {len(waiting)} actions")
+
+            _, attempts = keep_trying(attempt, seconds, sleep=sleep or time.sleep)
+            row = (partition, number, len(actions), len(actions) - len(refused), attempts, refused)
+            return pd.DataFrame([row], columns=["partition_id", "batch", "actions", "delivered", "attempts", "refused"])
+
+        pending, partition, number = [], 0, 0
+        for frame in frames:
+            for partition, value in zip(frame["partition_id"], frame["value"]):
+                pending.append(value)
                 if len(pending) == batch_size:
-                    rows.append(flush())
-                    pending.clear()
-            if rows:
-                yield pd.DataFrame(rows, columns=columns)
+                    number += 1
+                    yield report(partition, number, pending)
+                    pending = []
         if pending:
-            yield pd.DataFrame([flush()], columns=columns)
+            yield report(partition, number + 1, pending)
 
     return source.mapInPandas(run, REPORT_DDL)
 
 
+def refused_actions(report: DataFrame) -> DataFrame:
+    """``action, status`` of every action that the service refused for good."""
+    return report.select(F.explode("refused").alias("r")).select("r.*")
+
+
 def summary(report: DataFrame) -> DataFrame:
     """``batches, actions, delivered, failed, attempts`` over a delivery report."""
     return report.agg(F.count(F.lit(1)).alias("batches"), F.sum("actions").alias("actions"),

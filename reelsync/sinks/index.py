@@ -1,19 +1,23 @@
 """The document index: segments of documents, the newest segment per id is current.
 
 An upsert appends a segment (new ids inserted, existing ids replaced whole, others
-kept); replaying the same documents changes nothing.  ``compact`` writes the merged
-index as one new version (the anti-join + union form), for example after many
-incremental segments.
+kept); replaying the same documents changes nothing.  ``replace`` writes a segment that
+holds the whole index: readers start at the newest such segment and skip all earlier ones,
+so documents it lacks are gone.  ``compact`` does that with the current documents, for
+example after many incremental segments.  Replacing expects no other writer meanwhile.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from reelsync.operators.nesting import DOCUMENT_DDL, DOCUMENT_FIELDS
 from reelsync.sinks.store import new_version, read_versions, write_version
 
 SEGMENT = "segment"
+WHOLE = "-whole"  # ends the names of segments that hold the whole index
 
 
 class DocumentIndex:
@@ -27,8 +31,16 @@ class DocumentIndex:
         """Append ``docs`` (ten document fields) as a new segment; returns its name."""
         return write_version(docs.select(*DOCUMENT_FIELDS), self.root, SEGMENT, segment)
 
+    def replace(self, docs: DataFrame) -> str:
+        """Make ``docs`` the whole index; returns the new segment's name."""
+        return self.upsert(docs, new_version() + WHOLE)
+
     def segments(self) -> DataFrame:
-        return read_versions(self.spark, self.root, DOCUMENT_DDL, SEGMENT)
+        """Documents of the newest whole segment and of all later ones, with the segment's name."""
+        found = read_versions(self.spark, self.root, DOCUMENT_DDL, SEGMENT)
+        names = {re.search(f"{SEGMENT}=([^/]+)", path)[1] for path in found.inputFiles()}
+        whole = max((name for name in names if name.endswith(WHOLE)), default=None)
+        return found if whole is None else found.where(F.col(SEGMENT) >= whole)
 
     def segment(self, name: str) -> DataFrame:
         return self.segments().where(F.col(SEGMENT) == name).select(*DOCUMENT_FIELDS)
@@ -41,4 +53,4 @@ class DocumentIndex:
 
     def compact(self) -> str:
         """Write the current documents as one new segment that supersedes all earlier ones."""
-        return self.upsert(self.current(), new_version())
+        return self.replace(self.current())

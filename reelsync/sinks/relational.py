@@ -32,7 +32,7 @@ def apply_keyed_updates(table: DataFrame, updates: DataFrame, key: str) -> tuple
     updated = joined.select(*[
         F.when(F.col("_hit"), F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c) if c in changed else F.col(c)
         for c in table.columns])
-    matched = table.groupBy(key).agg(F.count(F.lit(1)).alias("rows_affected"))
+    matched = table.join(updates.select(key), key, "left_semi").groupBy(key).agg(F.count(F.lit(1)).alias("rows_affected"))
     report = (updates.select(key).join(matched, key, "left")
               .select(key, F.coalesce("rows_affected", F.lit(0).cast("long")).alias("rows_affected")))
     return updated, report

@@ -33,5 +33,7 @@ def read_versions(spark: SparkSession, root: str, ddl: str, column: str) -> Data
     full = f"{ddl}, {column} string"
     try:
         return spark.read.schema(full).option("basePath", root).parquet(f"{root}/{column}=*")
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":  # unreadable is not the same as empty
+            raise
         return spark.createDataFrame([], full)

@@ -1,18 +1,17 @@
 """Declared schemas of the catalogue tables and readers that apply them.
 
-Every table is read with an explicit schema, so a file with extra columns or a
-drifted type fails loudly at the boundary instead of deep inside a job, and Spark
-never samples files to infer one.  Only the columns a plan uses reach the scan
-(Catalyst prunes the rest), and filters on ``modified`` are pushed into Parquet.
+Every table is read with its declared schema, after a check that its files hold all the
+declared columns: Spark would otherwise read a renamed or missing column as NULL.  Only the
+columns a plan uses reach the scan (Catalyst prunes the rest), and filters on ``modified``
+are pushed into Parquet.
 """
 
 from __future__ import annotations
 
-import time
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import StructType
 
 # Source tables of the film catalogue and the side inputs of its sync, as Spark DDL.
 SCHEMAS: dict[str, str] = {
@@ -30,55 +29,17 @@ SCHEMAS: dict[str, str] = {
     "sync_checkpoints": "state_key string, state_value string, saved_at timestamp",
 }
 
-# Retry policy for reads that hit a lost connection: doubling delay from 0.1 s,
-# doubling while below 10 s, for at most 100 attempts.
-RETRY_ATTEMPTS = 100
-RETRY_FIRST_DELAY = 0.1
-RETRY_DOUBLE_BELOW = 10.0
-
-_TRANSIENT_MARKERS = ("ConnectException", "SocketTimeoutException", "Connection reset",
-                      "Connection refused", "EOFException", "UnknownHostException")
-
-
-def is_transient(error: BaseException) -> bool:
-    """True for errors caused by a lost or refused connection, which a retry can cure."""
-    text = f"{type(error).__name__}: {error}"
-    return any(marker in text for marker in _TRANSIENT_MARKERS) or isinstance(
-        error, (ConnectionError, TimeoutError))
-
-
-def with_retry(action, attempts: int = RETRY_ATTEMPTS, first_delay: float = RETRY_FIRST_DELAY,
-               double_below: float = RETRY_DOUBLE_BELOW, sleep=time.sleep):
-    """Run ``action()``; on a transient error wait and try again with a doubling delay."""
-    delay = first_delay
-    for attempt in range(attempts):
-        try:
-            return action()
-        except Exception as error:  # retried only when transient
-            if not is_transient(error) or attempt == attempts - 1:
-                raise
-            sleep(delay)
-            if delay < double_below:
-                delay *= 2
-    raise RuntimeError("unreachable")
-
-
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str, schema: str | None = None) -> DataFrame:
-    """Read table ``name`` under ``root`` with its declared schema, retrying lost connections."""
-    ddl = schema or SCHEMAS[name]
-    return with_retry(lambda: spark.read.schema(ddl).parquet(table_path(root, name)))
-
-
-def read_table_or_empty(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Like :func:`read_table`, but an absent table reads as empty."""
-    try:
-        return read_table(spark, root, name)
-    except AnalysisException:
-        return spark.createDataFrame([], SCHEMAS[name])
+def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Read table ``name`` under ``root`` with its declared schema; raises when it lacks a column."""
+    path = table_path(root, name)
+    missing = set(StructType.fromDDL(SCHEMAS[name]).names) - set(spark.read.parquet(path).columns)
+    if missing:
+        raise ValueError(f"{path} lacks the columns {', '.join(sorted(missing))}")
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 @dataclass(frozen=True)
@@ -106,12 +67,11 @@ class FilmSource:
         """A function returning :meth:`hot_keys`, evaluated only if a join needs it."""
         return lambda: self.hot_keys(bridge, key)
 
-    def fits_broadcast(self, dim: str) -> bool:
-        """Whether dimension ``dim`` (``person`` or ``genre``) is small enough to broadcast."""
-        from reelsync.operators.joins import fits_broadcast
-        if ("small", dim) not in self.hot:
-            self.hot[("small", dim)] = fits_broadcast(getattr(self, dim))
-        return self.hot[("small", dim)]
+    def of_film(self, film_id: str | None) -> "FilmSource":
+        """Keep one film and its bridge rows, by a filter that reaches the table scans."""
+        return replace(self, film=self.film.where(F.col("id") == F.lit(film_id)),
+                       credits=self.credits.where(F.col("film_work_id") == F.lit(film_id)),
+                       genre_links=self.genre_links.where(F.col("film_work_id") == F.lit(film_id)), hot={})
 
     def restrict(self, film_keys: DataFrame) -> "FilmSource":
         """Keep only films (and their bridge rows) whose id is in ``film_keys(id)``.

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelsync.sources.catalog import with_retry
-
 
 def read_jdbc(spark: SparkSession, url: str, table: str, schema: str | None = None,
               partition_column: str | None = None, lower_bound=None, upper_bound=None,
@@ -16,9 +14,8 @@ def read_jdbc(spark: SparkSession, url: str, table: str, schema: str | None = No
     With ``partition_column`` and bounds, ``num_partitions`` tasks each read one
     range, so the extract is parallel; filters and selected columns are pushed into
     the SQL sent to the database.  ``schema`` (Spark DDL for some or all columns)
-    pins the column types instead of trusting the driver's mapping.  Opening the
-    connection to read metadata is retried after a lost connection; reading the
-    rows is retried by Spark's task retry.
+    pins the column types instead of trusting the driver's mapping.  A connection lost while
+    reading rows is cured by Spark's task retry.
     """
     reader = spark.read.format("jdbc").option("url", url).option("dbtable", table) \
         .option("fetchsize", str(fetch_size))
@@ -30,4 +27,4 @@ def read_jdbc(spark: SparkSession, url: str, table: str, schema: str | None = No
                   .option("numPartitions", str(num_partitions or 1)))
     for k, v in (properties or {}).items():
         reader = reader.option(k, v)
-    return with_retry(reader.load)
+    return reader.load()

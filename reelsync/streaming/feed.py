@@ -17,6 +17,8 @@ distinct counts and extremes.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from reelsync.sinks.store import new_version
@@ -26,15 +28,31 @@ FEED_DDL = SCHEMAS["content_changes"]
 BATCH = "batch"
 
 
-def read_feed(spark: SparkSession, folder: str, file_glob: str | None = None,
-              max_files_per_trigger: int | None = None) -> DataFrame:
-    """The change feed under ``folder`` as a stream, with its declared schema."""
+def read_feed(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The change feed at ``path`` (folders, or a glob of files) as a stream, with its declared schema."""
     reader = spark.readStream.schema(FEED_DDL)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(path)
+
+
+def feed_path(root: str) -> str:
+    """The feed table under ``root``, as a stream can read it.
+
+    A stream's path must name a folder or be a glob; this glob matches just the table, whether it
+    is one file or a folder of part files.
+    """
+    return f"{root.rstrip('/')}/content_changes.parque[t]"
+
+
+@contextmanager
+def kept(batch: DataFrame):
+    """A micro-batch that is used several times, computed once: each use would run the stream's state again."""
+    batch.persist()
+    try:
+        yield batch
+    finally:
+        batch.unpersist()
 
 
 def deduplicated(feed: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from reelsync.session import new_run_folder
 from reelsync.sources.catalog import FilmSource, load_source, read_table
 from reelsync.spec import SYNC_INTERVAL
 from reelsync.streaming.feed import (
-    deduplicated, land_batches, latest_per_key, one_attempt_per_batch, read_feed, read_landed,
+    deduplicated, feed_path, kept, land_batches, latest_per_key, one_attempt_per_batch, read_feed, read_landed,
     run_available,
 )
 from reelsync.functions.timefmt import interval_end
@@ -21,7 +21,7 @@ FEED_TABLE = "content_changes"
 
 def feed_stream(spark: SparkSession, root: str) -> DataFrame:
     """The feed table under ``root`` read as a stream."""
-    return read_feed(spark, root, f"{FEED_TABLE}.parquet")
+    return read_feed(spark, feed_path(root))
 
 
 def _run(spark: SparkSession, stream: DataFrame, job: str, mode: str = "append"):
@@ -106,7 +106,8 @@ def stream_affected_films(spark: SparkSession, root: str) -> DataFrame:
     out = f"{run}/out"
 
     def fan_out(batch: DataFrame, batch_id: int) -> None:
-        land_batches(out)(touched_films(batch, load_source(spark, root)), batch_id)
+        with kept(batch):
+            land_batches(out)(touched_films(batch, load_source(spark, root)), batch_id)
 
     run_available(stream.writeStream.foreachBatch(fan_out), f"{run}/checkpoint")
     landed = one_attempt_per_batch(

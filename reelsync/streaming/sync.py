@@ -18,24 +18,24 @@ from reelsync.operators.validation import accepted, rejects
 from reelsync.plans.sync import SyncTargets, stage_documents
 from reelsync.session import new_run_folder
 from reelsync.sources.catalog import load_source
-from reelsync.streaming.feed import deduplicated, read_feed, run_available
-from reelsync.streaming.reports import FEED_TABLE, touched_films
+from reelsync.streaming.feed import deduplicated, feed_path, kept, read_feed, run_available
+from reelsync.streaming.reports import touched_films
 
 
 def rebuild_batch(spark: SparkSession, source_root: str, targets: SyncTargets):
     """``foreachBatch`` function rebuilding and upserting every film a batch of changes touches."""
     def rebuild(batch: DataFrame, batch_id: int) -> None:
         src = load_source(spark, source_root)
-        keys = touched_films(batch, src).select(F.col("film_id").alias("id"))
-        staged = stage_documents(src, keys, targets.staging_root)
+        with kept(batch):
+            keys = touched_films(batch, src).select(F.col("film_id").alias("id"))
+            staged = stage_documents(src, keys, targets.staging_root)
         targets.index.upsert(accepted(staged))
         targets.quarantine.write(rejects(staged))
     return rebuild
 
 
 def run_continuous_sync(spark: SparkSession, source_root: str, feed_folder: str, targets: SyncTargets,
-                        checkpoint: str, feed_glob: str | None = None,
-                        max_files_per_trigger: int | None = None, every: str | None = None):
+                        checkpoint: str, max_files_per_trigger: int | None = None, every: str | None = None):
     """Rebuild the documents every feed change touches, micro-batch by micro-batch.
 
     Without ``every`` it consumes what is available now and returns the finished
@@ -43,7 +43,7 @@ def run_continuous_sync(spark: SparkSession, source_root: str, feed_folder: str,
     With ``every`` (for example ``"15 minutes"``) it starts a long-running query with
     that processing-time trigger and returns it running.
     """
-    stream = deduplicated(read_feed(spark, feed_folder, feed_glob, max_files_per_trigger))
+    stream = deduplicated(read_feed(spark, feed_folder, max_files_per_trigger))
     writer = stream.writeStream.foreachBatch(rebuild_batch(spark, source_root, targets))
     if every:
         return writer.option("checkpointLocation", checkpoint).trigger(processingTime=every).start()
@@ -54,5 +54,5 @@ def continuous_sync(spark: SparkSession, root: str) -> DataFrame:
     """Documents indexed by consuming the whole change feed under ``root`` as a stream."""
     run = new_run_folder(spark, "continuous_sync")
     targets = SyncTargets.under(spark, run)
-    run_continuous_sync(spark, root, root, targets, f"{run}/checkpoint", f"{FEED_TABLE}.parquet")
+    run_continuous_sync(spark, root, feed_path(root), targets, f"{run}/checkpoint")
     return targets.index.current()

@@ -1,4 +1,4 @@
-"""The skew-safe dimension join returns exactly what a plain join returns, on both paths."""
+"""The skew-safe dimension join returns exactly what a plain join returns, whichever keys are salted."""
 
 from __future__ import annotations
 
@@ -18,10 +18,10 @@ def tables(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-@pytest.mark.parametrize("small", [True, False])
-def test_same_rows_as_plain_join(tables, how, small):
+@pytest.mark.parametrize("known", [None, [], ["hot", "k1"]])
+def test_same_rows_as_plain_join(tables, how, known):
     fact, dim = tables
-    got = joins.hot_key_join(fact, dim, "key", how, small_dim=small, salts=7)
+    got = joins.hot_key_join(fact, dim, "key", how, known_hot=known, salts=7)
     want = fact.join(dim, "key", how)
     assert sorted(map(tuple, got.select(*want.columns).collect()), key=repr) == \
         sorted(map(tuple, want.collect()), key=repr)

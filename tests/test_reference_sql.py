@@ -87,16 +87,18 @@ def test_query_matches_sql(spark, name, folder):
 
 @pytest.mark.parametrize("name", ["film_documents", "person_fanout", "genre_fanout", "dangling_links",
                                   "person_credit_counts", "stream_affected_films", "sync_cycle"])
-def test_salted_path_matches_sql(spark, name, monkeypatch):
-    """The same results when no dimension may be broadcast and hot keys are salted instead."""
-    from reelsync.operators import joins
+def test_shuffled_joins_match_sql(spark, name):
+    """The same results when no dimension is small enough to be broadcast."""
     from tests.conftest import data_dir
-    monkeypatch.setattr(joins, "BROADCAST_MAX_ROWS", 0)
     root = data_dir("sf0.01")
     columns, want = duck_rows(duck(root), reference_sql(name))
-    got = spark_rows(QUERIES[name](spark, root), columns)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = spark_rows(QUERIES[name](spark, root), columns)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     ok, why = same_rows(got, want)
-    assert ok, f"{name} (salted): {why}"
+    assert ok, f"{name} (shuffled): {why}"
 
 
 @pytest.mark.parametrize("name", ["dangling_links", "duplicate_links", "source_extract"])

@@ -5,10 +5,12 @@ from __future__ import annotations
 import json
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from reelsync.operators import nesting
 from reelsync.plans import catalogue, delivery
+from reelsync.retry import keep_trying
 from reelsync.sinks import bulk, relational
 from reelsync.sinks.index import DocumentIndex
 from reelsync.sources.catalog import load_source
@@ -28,27 +30,24 @@ def test_bulk_export_parses_back_to_documents(spark):
         assert source == docs[row["_id"]]
 
 
-def test_delivery_retries_lost_connections(spark):
-    calls = []
-    folder = tempfile.mkdtemp(prefix="delivery-")
+def _actions(spark, count):
+    return spark.range(count).select(F.concat_ws("\n", F.lit('{"index":{}}'), F.col("id").cast("string")).alias("value"))
+
 
+def test_delivery_retries_lost_connections(spark):
     def flaky():
-        import os
         state = {"failures": 0}
 
-        def send(body):
+        def send(actions):
             # the first two attempts of every batch lose their connection
             if state["failures"] < 2:
                 state["failures"] += 1
                 raise ConnectionError("connection reset")
             state["failures"] = 0
-            with open(os.path.join(folder, str(abs(hash(body)))), "w") as handle:
-                handle.write(body)
-            return body.count("\n") // 2 + 1
+            return [200] * len(actions)
         return send
 
-    lines = spark.range(250).select(F.concat_ws("\n", F.lit('{"index":{}}'), F.col("id").cast("string")).alias("value"))
-    report = bulk.deliver(lines, flaky, batch_size=100, parallelism=1, sleep=lambda s: calls.append(s)).collect()
+    report = bulk.deliver(_actions(spark, 250), flaky, batch_size=100, parallelism=1, sleep=lambda s: None).collect()
     assert sorted(r["actions"] for r in report) == [50, 100, 100]
     assert sum(r["delivered"] for r in report) == 250
     assert all(r["attempts"] == 3 for r in report)
@@ -56,6 +55,44 @@ def test_delivery_retries_lost_connections(spark):
     assert (total["delivered"], total["failed"]) == (250, 0)
 
 
+def test_busy_actions_are_sent_again_and_refused_ones_reported(spark):
+    def picky():
+        seen = set()
+
+        def send(actions):
+            statuses = [400 if a.endswith("7") else 429 if a.endswith("3") and a not in seen else 201 for a in actions]
+            seen.update(actions)
+            return statuses
+        return send
+
+    report = bulk.deliver(_actions(spark, 10), picky, parallelism=1, sleep=lambda s: None).cache()
+    row = report.first()
+    assert (row["actions"], row["delivered"], row["attempts"]) == (10, 9, 2)
+    assert [(r["action"].split("\n")[1], r["status"]) for r in bulk.refused_actions(report).collect()] == [("7", 400)]
+
+
+def test_an_error_that_a_retry_cannot_cure_fails_at_once():
+    calls = []
+
+    def full_disk():
+        calls.append(1)
+        raise OSError("no space left")
+    with pytest.raises(OSError):
+        keep_trying(full_disk, sleep=calls.append)
+    assert calls == [1]
+
+
+def test_refused_actions_fail_the_delivery_job(spark):
+    with pytest.raises(RuntimeError, match="refused"):
+        delivery.bulk_delivery(spark, write_catalogue(spark), transport=lambda: lambda actions: [400] * len(actions))
+
+
+def test_batches_are_written_below_a_uri(spark, tmp_path):
+    total = bulk.summary(bulk.write_batches(_actions(spark, 250).coalesce(1), f"file://{tmp_path}/out", 100)).first()
+    assert (total["batches"], total["actions"], total["failed"]) == (3, 250, 0)
+    assert len(list((tmp_path / "out").glob("part-*"))) == 3
+
+
 def test_bulk_delivery_job_delivers_every_valid_document(spark):
     folder = write_catalogue(spark)
     summary = delivery.bulk_delivery(spark, folder).first()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from reelsync.plans.sync import SyncTargets
 from reelsync.session import new_run_folder
-from reelsync.streaming.reports import FEED_TABLE
+from reelsync.streaming.feed import feed_path
 from reelsync.streaming.sync import continuous_sync, run_continuous_sync
 from tests.conftest import data_dir
 
@@ -13,8 +13,7 @@ def test_processing_time_trigger_converges(spark):
     root = data_dir("sf0.01")
     run = new_run_folder(spark, "test_long_running")
     targets = SyncTargets.under(spark, run)
-    query = run_continuous_sync(spark, root, root, targets, f"{run}/checkpoint", f"{FEED_TABLE}.parquet",
-                                every="1 second")
+    query = run_continuous_sync(spark, root, feed_path(root), targets, f"{run}/checkpoint", every="1 second")
     try:
         query.processAllAvailable()
     finally:
