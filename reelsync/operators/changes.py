@@ -200,3 +200,32 @@ def changed_key_counts(src: FilmSource, saved: dict, maxima: dict) -> DataFrame:
         out = out.unionByName(p)
     return out.groupBy("source").agg(F.sum("changed").alias("changed"),
                                      F.sum("affected_films").alias("affected_films"))
+
+
+def refresh_plan(src: FilmSource, feed: DataFrame, minutes: int = 15) -> DataFrame:
+    """``cycle_end, films, persons, genres, films_rebuilt`` for sync cycles every ``minutes``.
+
+    A change belongs to the first cycle that ends at or after its commit.  Changes of rows that
+    no longer exist are left out, and so are cycles without any other.  Each row and each film
+    counts once a cycle, however often it changed and whichever way it was reached.
+    """
+    committed = F.unix_micros("committed")
+    end = F.timestamp_micros(committed + F.pmod(-committed, F.lit(minutes * 60_000_000)))
+    logged = feed.select(end.alias("cycle_end"), "source", F.col("entity_id").alias("id")).distinct()
+    film, person, genre = (logged.where(F.col("source") == source).join(table.select("id"), "id", "left_semi")
+                           for source, table in _source_tables(src).items())
+
+    def linked(bridge: str, key: str, changed: DataFrame) -> DataFrame:
+        cycles = changed.groupBy(F.col("id").alias(key)).agg(F.collect_list("cycle_end").alias("cycles"))
+        links = hot_key_join(getattr(src, bridge).select("film_work_id", key), cycles, key,
+                             known_hot=src.hot_keys_of(bridge, key))
+        return (links.select(F.col("film_work_id").alias("id"), "cycles").join(src.film.select("id"), "id", "left_semi")
+                .select(F.explode("cycles").alias("cycle_end"), "id"))
+
+    reached = (film.select("cycle_end", "id").unionByName(linked("credits", "person_id", person))
+               .unionByName(linked("genre_links", "genre_id", genre)).distinct()
+               .groupBy("cycle_end").agg(F.count(F.lit(1)).alias("films_rebuilt")))
+    counts = film.unionByName(person).unionByName(genre).groupBy("cycle_end").agg(
+        *[F.count_if(F.col("source") == source).alias(name)
+          for source, name in (("filmwork", "films"), ("person", "persons"), ("genre", "genres"))])
+    return counts.join(reached, "cycle_end", "left").withColumn("films_rebuilt", F.coalesce("films_rebuilt", F.lit(0).cast("long")))

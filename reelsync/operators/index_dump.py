@@ -72,6 +72,25 @@ def reconcile(index_docs: DataFrame, rebuilt: DataFrame) -> DataFrame:
     return joined.select("id", status.alias("status"))
 
 
+def repairs(index_docs: DataFrame, rebuilt: DataFrame) -> DataFrame:
+    """The writes that turn the index into ``rebuilt``: ``id, action`` and the content fields.
+
+    ``index`` writes a document that the index lacks or holds differently, ``delete`` (all other
+    fields NULL) removes one that has no valid film any more.  Equal documents give no row.
+    """
+    left = index_docs.select(F.col("doc_id").alias("id"), F.struct("parsed", *DOCUMENT_FIELDS).alias("ix"))
+    joined = left.join(rebuilt.select("id", F.struct(*DOCUMENT_FIELDS).alias("rb")), "id", "full")
+    same = F.coalesce(F.col("ix.parsed") & same_document("ix", "rb"), F.lit(False))
+    action = F.when(F.col("rb").isNull(), F.lit("delete")).otherwise(F.lit("index"))
+    return joined.where(F.col("rb").isNull() | ~same).select("id", action.alias("action"), *[f"rb.{name}" for name in CONTENT_FIELDS])
+
+
+def repaired(index_docs: DataFrame, writes: DataFrame) -> DataFrame:
+    """The documents of the index after ``writes``."""
+    kept = index_docs.withColumn("id", F.col("doc_id")).join(writes.select("id"), "id", "left_anti")
+    return kept.select(*DOCUMENT_FIELDS).unionByName(writes.where("action = 'index'").select(*DOCUMENT_FIELDS))
+
+
 def merge_documents(current: DataFrame, new_docs: DataFrame) -> DataFrame:
     """``id, origin`` plus content fields: new documents replace whole, others are kept."""
     new = new_docs.select("id", F.lit("new").alias("origin"), *CONTENT_FIELDS)

@@ -146,6 +146,22 @@ def film_lookup(spark: SparkSession, root: str, film_id: str | None = None, pers
     return checked.select("id", "valid", *nesting.DOCUMENT_FIELDS[1:])
 
 
+def linked_film_lookup(spark: SparkSession, root: str, person_name: str = "Unknown", genre_name: str = "Drama") -> DataFrame:
+    """``kind, linked_id`` and the current document of every film linked to one person, and to one genre.
+
+    Looks up the person and the genre with the smallest id among those of exactly that name;
+    a name that nobody has gives no rows.
+    """
+    src = load_source(spark, root)
+    person = src.person.where(F.col("full_name") == person_name).agg(F.min("id")).first()[0]
+    genre = src.genre.where(F.col("name") == genre_name).agg(F.min("id")).first()[0]
+    found = [film_lookup(spark, root, **{f"{kind}_id": "" if linked is None else linked})
+             .select(F.lit(kind).alias("kind"), F.lit(linked).cast("string").alias("linked_id"), "*")
+             .where(F.lit(linked is not None))
+             for kind, linked in (("person", person), ("genre", genre))]
+    return found[0].unionByName(found[1])
+
+
 def titles_sorted(spark: SparkSession, root: str) -> DataFrame:
     """Valid documents numbered by exact stored title (binary order), then id."""
     docs = searchable_documents(spark, root).select("id", "title")
@@ -182,6 +198,11 @@ def staleness_check(spark: SparkSession, root: str) -> DataFrame:
     return changes.staleness(saved, changes.source_watermarks(load_source(spark, root)))
 
 
+def refresh_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Per 15-minute sync cycle: changed rows of each source, and films to rebuild."""
+    return changes.refresh_plan(load_source(spark, root), read_table(spark, root, "content_changes"))
+
+
 def changed_person_keys(spark: SparkSession, root: str, lo=DEFAULT_PERSON_SINCE, hi=None) -> DataFrame:
     """People modified in ``(lo, hi]``; ``hi`` defaults to the current maximum."""
     person = read_table(spark, root, "person")

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelsync.operators import index_dump
 from reelsync.operators.nesting import DOCUMENT_FIELDS
+from reelsync.operators.validation import accepted, rejects
 from reelsync.plans import sync
 from reelsync.plans.catalogue import valid_documents
 from reelsync.session import new_run_folder
-from reelsync.sources.catalog import read_table
+from reelsync.sources.catalog import load_source, read_table
 
 
 def _dump(spark: SparkSession, root: str) -> DataFrame:
@@ -42,6 +43,22 @@ def index_reconciliation(spark: SparkSession, root: str) -> DataFrame:
                                 valid_documents(spark, root))
 
 
+def index_repair(spark: SparkSession, root: str) -> DataFrame:
+    """What must be written to the index so that it equals a rebuild from the source; see ``index_dump.repairs``.
+
+    Writes those rows, the repaired index as a new version and the rejected documents to a new run folder.
+    """
+    run = new_run_folder(spark, "index_repair")
+    targets = sync.SyncTargets.under(spark, run)
+    staged = sync.stage_documents(load_source(spark, root), None, targets.staging_root)
+    current = index_dump.current_documents(_dump(spark, root))
+    index_dump.repairs(current, accepted(staged)).write.parquet(f"{run}/writes")
+    writes = spark.read.parquet(f"{run}/writes")
+    targets.index.replace(index_dump.repaired(current, writes))
+    targets.quarantine.write(rejects(staged))
+    return writes
+
+
 def merged_index(spark: SparkSession, root: str) -> DataFrame:
     """Current index merged with one sync cycle's documents, written as a new document table."""
     new_docs = sync.sync_cycle_job(spark, root)

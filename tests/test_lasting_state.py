@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelsync.functions.documents import with_parsed_body
-from reelsync.operators import search
-from reelsync.plans import catalogue, sync
+from reelsync.operators import index_dump, search
+from reelsync.operators.nesting import DOCUMENT_FIELDS
+from reelsync.plans import catalogue, index, sync
 from reelsync.sinks.index import DocumentIndex
 from reelsync.sinks.store import read_versions
 from reelsync.sources.catalog import SCHEMAS, load_source, read_table
@@ -99,6 +100,18 @@ def test_lookup_by_film_person_and_genre(spark, folders):
         assert sorted(r["id"] for r in catalogue.film_lookup(spark, folders, **given).collect()) == sorted(r["id"] for r in films.collect())
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_repairs_turn_the_index_into_a_rebuild(spark, folder):
+    root = data_dir(folder)
+    writes = index.index_repair(spark, root)
+    current = index_dump.current_documents(read_table(spark, root, "movie_docs"))
+    after, rebuilt = index_dump.repaired(current, writes), catalogue.valid_documents(spark, root).select(*DOCUMENT_FIELDS)
+    assert {r["action"] for r in writes.select("action").distinct().collect()} == {"index", "delete"}
+    assert after.exceptAll(rebuilt).count() == rebuilt.exceptAll(after).count() == 0
+    again = after.select(F.col("id").alias("doc_id"), F.lit(True).alias("parsed"), "*")
+    assert index_dump.repairs(again, rebuilt).count() == 0
+
+
 def test_a_missing_column_is_an_error(spark, tmp_path):
     spark.createDataFrame([], SCHEMAS["genre"]).withColumnRenamed("modified", "changed").write.parquet(f"{tmp_path}/genre.parquet")
     with pytest.raises(ValueError, match="modified"):

@@ -19,6 +19,8 @@ QUERIES = {
     "reject_reasons": catalogue.reject_reasons,
     "film_credit_summary": catalogue.film_credit_summary,
     "film_lookup": catalogue.film_lookup,
+    "linked_film_lookup": catalogue.linked_film_lookup,
+    "refresh_plan": catalogue.refresh_plan,
     "source_extract": catalogue.source_extract,
     "titles_sorted": catalogue.titles_sorted,
     "source_watermarks": catalogue.source_watermarks,
