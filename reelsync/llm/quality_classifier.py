@@ -15,7 +15,6 @@ is not used. Without any labelled text, every score is 0.5. An empty table gives
 
 from __future__ import annotations
 
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,22 +28,23 @@ from reelsync.llm.text import utf8
 DIMENSIONS = 1 << 18
 RUNS = regex.compile(r"[\p{L}\p{M}\p{N}]+|[^\p{L}\p{M}\p{N}\s]+")
 AGAIN = np.uint32(xxh32_intdigest(b"again"))
-REMEMBERED = 600_000
+#: Words that a task remembers; beyond that it starts afresh.
+REMEMBERED = 300_000
 
 
 class _Runs(dict):
-    """The hashes of the runs in each word that a task has met."""
+    """The hashes, 4 bytes each, of the runs in each word that a task has met."""
 
-    def __missing__(self, word: bytes) -> tuple[int, ...]:
+    def __missing__(self, word: bytes) -> bytes:
         if len(self) >= REMEMBERED:
             self.clear()
-        self[word] = found = tuple(xxh32_intdigest(run) for run in RUNS.findall(word.decode()))
+        self[word] = found = b"".join([xxh32_intdigest(run).to_bytes(4, "little") for run in RUNS.findall(word.decode())])
         return found
 
 
-def features(text: bytes, known: dict[bytes, tuple[int, ...]]) -> np.ndarray:
+def features(text: bytes, known: dict[bytes, bytes]) -> np.ndarray:
     """The places, sorted and each once, of a text's single runs and pairs."""
-    runs = np.fromiter(chain.from_iterable([known[word] for word in text.split()]), np.uint32)
+    runs = np.frombuffer(b"".join([known[word] for word in text.split()]), "<u4").copy()
     if not len(runs):
         return np.zeros(0, np.int32)
     again = np.flatnonzero(runs[1:] == runs[:-1]) + 1
