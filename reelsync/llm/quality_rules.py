@@ -2,7 +2,8 @@
 
 Repeated text compresses far better than prose, and random or encoded text far worse. zstandard's ratio of a text's
 size to its compressed size rises with length, so BANDS holds limits for each length. A long text can hide a bad stretch,
-so each whole chunk of CHUNK bytes has limits too.
+so it is also judged in chunks of CHUNK bytes. The last chunk ends with the text and may overlap the one before it, so
+every byte of a text longer than CHUNK is in a chunk.
 
 Nulls, ties and odd rows: a null text has no words and is not kept. Repeated rows are judged alike. An
 empty table gives an empty result, and further columns may have any name.
@@ -47,12 +48,13 @@ def repeat_words(words: list[bytes], width: int = 3) -> int:
 
 
 def in_band(text: bytes, compressor: ZstdCompressor) -> tuple[float, bool]:
-    """The whole text's ratio, and whether it and every whole chunk keep to their limits."""
+    """The whole text's ratio, and whether it and every chunk keep to their limits."""
     ratio = len(text) / len(compressor.compress(text))
     low, high = next((low, high) for most, low, high in BANDS if len(text) <= most)
     if not low <= ratio <= high:
         return ratio, False
-    for at in range(0, len(text) - CHUNK + 1, CHUNK):
+    starts = [*range(0, len(text) - CHUNK, CHUNK), len(text) - CHUNK] if len(text) >= CHUNK else []
+    for at in starts:
         if not CHUNK_BAND[0] <= CHUNK / len(compressor.compress(text[at : at + CHUNK])) <= CHUNK_BAND[1]:
             return ratio, False
     return ratio, True

@@ -74,3 +74,6 @@ def test_compression_limits():
     assert all(fits(prose[:n]) for n in (300, 2000, 9000, 30000))
     assert not fits(b"buy now " * 500) and not fits(noise)
     assert not fits(prose[:16384] + b"buy now " * 1024 + prose[16384:]) and not fits(prose[:16384] + noise + prose[16384:])
+    for n in (4096, 12288):  # the stretch is the very end of the text, and shorter than a chunk
+        assert fits(prose[:n]) and fits(prose[: n + 4000])
+        assert not fits(prose[:n] + base64.b64encode(pick.randbytes(3000))) and not fits(prose[:n] + b"buy now " * 500)
