@@ -1,7 +1,7 @@
 """Main text of web pages: a recurrent network labels every block of a page.
 
 A page is cut into blocks of text at its block-level tags. Each block is described by its tag path (tag names, and the words of class,
-id and role), by its words, both as hashed vectors, and by its length and share of links. A bidirectional LSTM reads the
+id and role), by all its words, both as hashed vectors, and by its length and share of links. A bidirectional LSTM reads the
 blocks in page order, so each one is judged in the context of the whole document.
 
 Pages whose markup names its parts teach the network: text inside article or main is main text, text inside nav,
@@ -119,8 +119,8 @@ def page_blocks(html: str) -> list[Block]:
 
 
 @lru_cache(maxsize=100_000)
-def _place(name: str, size: int) -> int:
-    return xxh32_intdigest(name) % size
+def _place(name: str) -> int:
+    return xxh32_intdigest(name) % PATHS
 
 
 def _means(lists: list[list[int]], table: np.ndarray) -> np.ndarray:
@@ -128,7 +128,8 @@ def _means(lists: list[list[int]], table: np.ndarray) -> np.ndarray:
     counts = np.array([len(x) for x in lists])
     flat = table[np.array([i for x in lists for i in x], np.int64)]
     sums = np.zeros((len(lists), table.shape[1]))
-    np.add.at(sums, np.repeat(np.arange(len(lists)), counts), flat)
+    if len(flat):
+        sums[counts > 0] = np.add.reduceat(flat, (np.cumsum(counts) - counts)[counts > 0])
     return sums / np.maximum(1, counts)[:, None]
 
 
@@ -162,8 +163,8 @@ class Labeller:
 
     def describe(self, blocks: list[Block], hide: np.random.Generator | None = None) -> np.ndarray:
         """A row for each block; in training, `hide` leaves out some names of each path."""
-        paths = [[_place(name, PATHS) for name in block.path if hide is None or hide.random() > 0.05] for block in blocks]
-        words = [[_place(word, WORDS) for word in block.text.lower().split()[:50]] for block in blocks]
+        paths = [[_place(name) for name in block.path if hide is None or hide.random() > 0.05] for block in blocks]
+        words = [[xxh32_intdigest(word) % WORDS for word in block.text.lower().split()] for block in blocks]
         plain = [[np.log1p(len(b.text)) / 5, b.linked / len(b.text), b.text[-1] in ".!?…。"] for b in blocks]
         return np.hstack([_means(paths, self.paths) * [[len(x) / 3] for x in paths], _means(words, self.words), np.array(plain, float)])
 

@@ -40,6 +40,12 @@ def test_whole_pages(pages):
     assert labeller.main_text([PAGE]) == ["A & B\nOne bold word here\nTwo lines"]
 
 
+def test_all_words_of_a_block_count():
+    labeller, words = html_text.Labeller(), [f"word{i}" for i in range(3000)]
+    one, whole = (labeller.describe([html_text.Block(("p",), text) for text in texts])[:, html_text.PATH_VECTOR : -3] for texts in (words, [" ".join(words)]))
+    assert whole[0] == pytest.approx(one.mean(axis=0))
+
+
 def test_odd_pages(spark, pages):
     labeller = html_text.fit(pages, max_pages=30)
     odd = spark.createDataFrame([(None,), ("",), ("<p",), ("</p></p><<>&#0;&bogus;",), ("<div>" * 2000 + "deep",)], "html string")
