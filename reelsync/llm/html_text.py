@@ -6,11 +6,12 @@ blocks in page order, so each one is judged in the context of the whole document
 
 Pages whose markup names its parts teach the network: text inside article or main is main text, text inside nav,
 footer, aside, forms and the like is not, and other blocks teach nothing. In training some tag names are hidden, and
-parts like those are also put inside the main text, so the network also learns from words and neighbours and can label pages with plain markup. It is trained on at most `max_pages` pages, those
-with the smallest hashes of their html; every page is labelled. Scripts, styles and comments never count as text.
+parts like those are also put inside the main text, so the network also learns from words and neighbours and can label pages with plain markup. It is trained on
+different pages that name their main text, at most `max_pages`, and as many that name other parts: those with the smallest hashes
+of their html. Every page is labelled. Scripts, styles and comments never count as text.
 
 Nulls, ties and odd rows: a null page is an empty one, and a page without main text gives an empty text. Unclosed and
-stray tags are taken as browsers do in simple cases. If no page names its parts, all blocks are main text. An empty table gives
+stray tags are taken as browsers do in simple cases. If no page names its main text, all blocks are main text. An empty table gives
 an empty result, and further columns may have any name.
 """
 
@@ -250,11 +251,37 @@ class Labeller:
         return texts
 
 
+def _lessons(html: Column) -> Column:
+    """What the markup of each page teaches: 1 for text that isn't main text, plus 2 for main text."""
+
+    def each(pages: pa.Array) -> pa.Array:
+        found = ({block.lesson for block in page_blocks(html.decode())} for html in utf8(pages))
+        return pa.array([(0 in lessons) + 2 * (1 in lessons) for lessons in found], pa.int32())
+
+    return F.arrow_udf(each, "int").asNondeterministic()(html)  # so that Spark removes copies first, and parses one of each
+
+
+def _teachers(html: DataFrame, rows: int, kind: int, most: int) -> list[str]:
+    """The `most` different pages with the smallest hashes among those that teach `kind`.
+
+    Pages are parsed in slices of the hashes' range, from the lowest up, until enough are found.
+    """
+    found, low, high = [], 0.0, 1.5 * most / max(1, rows)
+    place = F.xxhash64("html") / 2.0**64 + 0.5
+    while low < 1 and len(found) < most:
+        part = html.where((place >= low) & (place < high if high < 1 else F.lit(True))).distinct()
+        taught = part.where(_lessons(F.col("html")).bitwiseAND(kind) > 0)
+        found += [row["html"] for row in taught.orderBy(F.xxhash64("html"), "html").limit(most - len(found)).collect()]
+        low, high = high, 8 * high
+    return found
+
+
 def fit(pages: DataFrame, max_pages: int = 300, html_column: str = "html") -> Labeller:
-    """A labeller that has learnt from at most `max_pages` pages."""
-    html = pages.select(pages[html_column].alias("html")).dropna()
+    """A labeller that has learnt from at most `max_pages` pages that name their main text, and as many that name other parts."""
+    html, rows = pages.select(pages[html_column].alias("html")).dropna(), pages.count()
     labeller = Labeller()
-    labeller.train([page_blocks(row["html"]) for row in html.orderBy(F.xxhash64("html"), "html").limit(max_pages).collect()])
+    if main := _teachers(html, rows, 2, max_pages):  # without any, it would learn that nothing is main text
+        labeller.train([page_blocks(page) for page in dict.fromkeys(main + _teachers(html, rows, 1, max_pages))])
     return labeller
 
 

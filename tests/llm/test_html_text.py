@@ -55,6 +55,19 @@ def test_odd_pages(spark, pages):
     assert pages.limit(0).select(html_text.main_text(F.col("html"), html_text.fit(pages.limit(0)))).count() == 0
 
 
+def test_pages_to_learn_from(spark, monkeypatch):
+    """Copies, and pages whose markup names no parts, take no place among the pages learnt from. All pages are made up for the test."""
+    learnt = []
+    monkeypatch.setattr(html_text.Labeller, "train", lambda self, pages: learnt.append({block.text for blocks in pages for block in blocks}))
+    plain = [f"<p>plain {i}" for i in range(400)]
+    named = [f"<article>main {i}</article>" for i in range(5)] + [f"<footer>other {i}</footer>" for i in range(5)]
+    copies = [f"<main>copied {i}</main>" for i in range(3)] * 200
+    html_text.fit(spark.createDataFrame([(page,) for page in plain + named + copies], "html string"), max_pages=10)
+    assert learnt == [{f"main {i}" for i in range(5)} | {f"other {i}" for i in range(5)} | {f"copied {i}" for i in range(3)}]
+    html_text.fit(spark.createDataFrame([(page,) for page in plain + named[5:]], "html string"))
+    assert len(learnt) == 1
+
+
 def test_gradients():
     """The network's gradients agree with small changes of its weights."""
     labeller = html_text.Labeller(seed=1)
