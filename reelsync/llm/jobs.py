@@ -11,7 +11,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelsync.llm import byte_bpe, exact_dedup, html_text, packing, quality_classifier, quality_rules, sharding, simhash, substring_dedup, token_files
+from reelsync.llm import (
+    byte_bpe, exact_dedup, fill_in_middle, html_text, ngram_join, packing, quality_classifier, quality_rules, sharding, simhash, substring_dedup,
+    token_files, vector_codes,
+)
 from reelsync.session import new_run_folder, shared_root
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -104,4 +107,29 @@ def written_token_ids(spark: SparkSession, folder: str, tokenizers: str | None =
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's shard out of SHARDS equal ones, by its doc_id, and its shard if there were one more."""
     placed = sharding.assign_shards(_table(spark, folder, "documents"), [1.0] * SHARDS)
-    return placed.withColumnRenamed("id", "doc_id").withColumn("law", F.lit("key"))
+    return placed.select(F.col("id").alias("doc_id"), "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
+
+
+def fill_in_middle_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of each text rearranged for filling in its middle, and of the text restored from that."""
+    docs = _table(spark, folder, "documents")
+    found = docs.select("doc_id", fill_in_middle.rearrange(docs["text"], docs["doc_id"]).alias("made"))
+    restored = fill_in_middle.restore(F.col("made.output"), F.col("made.form"))
+    return found.select("doc_id", "made.n", "made.form", "made.prefix_chars", "made.middle_chars",
+                        F.sha2("made.output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"))
+
+
+def vector_code_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """The code of each vector, how far it is off, and how far all vectors with the same label are."""
+    shared_root(spark)
+    vectors = _table(spark, folder, "embeddings")
+    books = vector_codes.fit(vectors)
+    found = vector_codes.encode(vectors, books).select("row.vec_id", "row.label", "code", "error").checkpoint()
+    by_label = found.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    digest = F.sha2(F.lit(books.text()), 256).alias("codebooks_sha256")
+    return found.join(by_label, found["label"].eqNullSafe(by_label["of"])).select("vec_id", "code", "error", "label_error", digest)
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Sets of documents linked by the word n-grams that they share."""
+    return ngram_join.join_documents(_table(spark, folder, "documents")).withColumnRenamed("id", "doc_id")

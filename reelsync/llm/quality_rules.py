@@ -28,7 +28,7 @@ SYMBOLS = b"#*$%&|<>"
 LEAST_WORDS = 50
 REPEATED_PERCENT = 50
 
-FIELDS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, ratio double, base_failed boolean, kept boolean"
+FIELDS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean, kept boolean, ratio double"
 
 
 def repeat_words(words: list[bytes], width: int = 3) -> int:
@@ -73,10 +73,10 @@ def judge(text: Column) -> Column:
             ratio, fits = in_band(data, compressor)
             rows.append((
                 len(words), len(b"".join(words).decode()), len(data) - len(data.translate(None, SYMBOLS)),
-                len(lines) - len(set(lines)), repeated, ratio, failed, fits and not failed,
+                len(lines) - len(set(lines)), repeated, failed, fits and not failed, ratio,
             ))
         names = [field.split()[0] for field in FIELDS.split(", ")]
-        kinds = [pa.int64()] * 5 + [pa.float64()] + [pa.bool_()] * 2
+        kinds = [pa.int64()] * 5 + [pa.bool_()] * 2 + [pa.float64()]
         columns = list(zip(*rows, strict=True)) or [()] * len(names)
         return pa.StructArray.from_arrays([pa.array(column, kind) for column, kind in zip(columns, kinds, strict=True)], names)
 
