@@ -25,7 +25,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
@@ -38,6 +38,8 @@ from reelsync.session import shared_root
 ROWS = 64
 #: Entries of the matrix in a block.
 BLOCK = 1 << 21
+#: Sets that a task remembers to have met; beyond that it starts afresh.
+REMEMBERED = 1 << 20
 
 
 class Similarity(NamedTuple):
@@ -93,33 +95,39 @@ def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
 
 
 def _marks(docs: DataFrame, like: Similarity) -> DataFrame:
-    """For each document: id, key (a hash of the row), set, n, the first n-grams of its set, and how many of these any partner has."""
-    fields = [("key", LongType()), ("set", LongType()), ("n", LongType()), ("fewest", LongType()), ("first", ArrayType(LongType()))]
+    """For each document: id, key (a hash of the row), set, n, and the first n-grams of its set unless the task has met the set before."""
+    fields = [("key", LongType()), ("set", LongType()), ("n", LongType()), ("first", ArrayType(LongType()))]
     schema = StructType([StructField("id", docs.schema["id"].dataType), *(StructField(name, kind) for name, kind in fields)])
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        met: set[int] = set()
         for batch in batches:
             for part in slices(batch, 2):
                 sets = ngram_sets(part.column(2), like.width)
-                most = np.minimum(sets.sizes, like.spare(sets.sizes) + like.extra(sets.sizes))
+                if len(met) > REMEMBERED:
+                    met.clear()
+                new = np.array([not (own in met or met.add(own)) for own in sets.hashes.tolist()], bool)
+                most = np.minimum(sets.sizes, like.spare(sets.sizes) + like.extra(sets.sizes)) * new
                 place = np.arange(len(sets.members)) - np.repeat(np.cumsum(sets.sizes) - sets.sizes, sets.sizes)
                 first = _lists(sets.members[place < np.repeat(most, sets.sizes)], most)
-                numbers = (sets.hashes, sets.sizes, like.extra(like.shared(sets.sizes)))
-                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), *(pa.array(x, pa.int64()) for x in numbers), first], schema.names)
+                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(sets.hashes), pa.array(sets.sizes, pa.int64()), first], schema.names)
 
     return docs.select("id", "key", "text").mapInArrow(mark, schema)
 
 
-def _meetings(sets: DataFrame) -> DataFrame:
+def _meetings(marks: DataFrame, sets: DataFrame, like: Similarity) -> DataFrame:
     """Links (a, b) that join all sets which may be linked into groups."""
-    ngrams = sets.select("set", "fewest", F.explode("first").alias("ngram"))
-    counts = ngrams.groupBy("ngram").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
-    own = Window.partitionBy("set")  # no more rows than a document has n-grams
-    common = ngrams.join(counts, "ngram").withColumn("common", F.count(F.lit(1)).over(own))
-    place = F.row_number().over(own.orderBy("sets", "ngram"))
-    rarest = common.where("common >= fewest").withColumn("place", place).where("place <= common - fewest + 1").select("ngram", "set")
-    heads = rarest.groupBy("ngram").agg(F.min("set").alias("head"))
-    return rarest.join(heads, "ngram").where("set > head").select(F.col("set").alias("a"), F.col("head").alias("b")).distinct()
+    ngrams = marks.select("set", F.explode("first").alias("ngram"))
+    counts = ngrams.groupBy("ngram").agg(F.count(F.lit(1)).alias("often")).where("often > 1")
+    # of one set: no more than a document's n-grams
+    common = ngrams.join(counts, "ngram").groupBy("set").agg(F.array_sort(F.collect_set(F.struct("often", "ngram"))).alias("common"))
+    smallest = F.ceil(F.col("n") * like.percent / 100)  # of all partners
+    fewest = F.floor((smallest - F.ceil(smallest * like.percent / 100)) / 2) + 1
+    rarest = F.slice("common", 1, (F.size("common") - fewest + 1).cast("int"))
+    kept = common.join(sets, "set").where(F.size("common") >= fewest)
+    chosen = kept.select("set", F.explode(rarest["ngram"]).alias("ngram")).checkpoint()
+    heads = chosen.groupBy("ngram").agg(F.min("set").alias("head"))
+    return chosen.join(heads, "ngram").where("set > head").select(F.col("set").alias("a"), F.col("head").alias("b")).distinct()
 
 
 def _with_smallest(links: DataFrame) -> DataFrame:
@@ -200,9 +208,8 @@ def join_documents(
     own, text = docs[id_column], docs[text_column]
     docs = docs.select(own.alias("id"), F.xxhash64(own, text).alias("key"), text.alias("text"))
     marks = _marks(docs, like).checkpoint()
-    sets = marks.where("n > 0").dropDuplicates(["set"])
-    met = _with_smallest(join_links(_meetings(sets)))
-    met = met.join(marks.groupBy("set").agg(F.min("key").alias("key"), F.first("n").alias("n")), "set").checkpoint()
+    sets = marks.groupBy("set").agg(F.min("key").alias("key"), F.max("n").alias("n"), F.min("id").alias("least"))
+    met = _with_smallest(join_links(_meetings(marks, sets.select("set", "n"), like))).join(sets.drop("least"), "set").checkpoint()
     # a group with many n-grams is dealt into parts, of which every two meet
     dealt = met.join(met.groupBy("root").agg(F.ceil(F.sum("n") / block).alias("parts")), "root")
     part = F.pmod(F.xxhash64("set"), F.col("parts"))
@@ -210,8 +217,7 @@ def join_documents(
     dealt = dealt.select("set", F.explode(pairs).alias("group"))
     members = _members(docs, key_filter(met, "key"), like.width).dropDuplicates(["set"])
     links = join_links(_links(members.join(dealt, "set"), like.percent))
-    by_set = marks.groupBy("set").agg(F.min("id").alias("least"))
-    by_set = by_set.join(links, by_set["set"] == links["a"], "left").select("set", "least", F.coalesce("b", "set").alias("root"))
+    by_set = sets.join(links, sets["set"] == links["a"], "left").select("set", "least", F.coalesce("b", "set").alias("root"))
     smallest = by_set.groupBy("root").agg(F.min("least").alias("component"))
     of = by_set.join(smallest, "root").select("set", "component")
     component = F.when(F.col("n") > 0, F.col("component")).otherwise(F.col("id"))
