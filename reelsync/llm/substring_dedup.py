@@ -2,14 +2,15 @@
 
 A window is `width` consecutive words. First, every task counts its windows in a sparse count-min sketch; the sketches
 are merged into one of a fixed size, whose estimates are never below the true counts. Then only windows
-estimated to stand in more than one place are grouped exactly, by 96 bits of hash, and each word that lies in a window
+estimated to stand in more than one place are grouped exactly, by 81 bits of hash, and each word that lies in a window
 which also starts in a document with a smaller identifier goes.
 
 The sketch has two rows of 2**cell_bits cells, one bit each once merged: 64 MB by default. With many more windows
 than cells it lets more unrepeated windows through to the exact pass, which costs time and disk but changes no result.
 
 A task reports a window that several of its documents share for the one with the smallest identifier only, so a passage
-that a third of all documents share has no more rows than there are tasks' batches.
+that a third of all documents share has no more rows than tasks hand on. Texts are read by bytes, not by number, and only
+documents that may lose something are shuffled with their texts.
 
 Nulls, ties and odd rows: a null text has no words. A null identifier counts as the largest. Documents with equal
 identifiers don't count as smaller than each other, and neither do repeats within a document. Texts of fewer words than
@@ -18,7 +19,6 @@ a window keep them all. An empty table gives an empty result, and further column
 
 from __future__ import annotations
 
-from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,53 +26,21 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, StructType
-from xxhash import xxh3_128_digest
+from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 from zstandard import ZstdCompressor, ZstdDecompressor
 
+from reelsync.llm.membership import key_filter, may_hold
 from reelsync.llm.text import utf8
+from reelsync.llm.windows import mixed, slices, window_hashes, word_hashes
+from reelsync.session import shared_root
 
-#: Words that a task remembers; beyond that it starts afresh.
-REMEMBERED = 1_000_000
 #: Parts of a sketch row that are merged apart from each other.
 PARTS = 256
-#: Cells that a task gathers before it hands them on.
-GATHERED = 1 << 22
-STEPS = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F))
+#: Windows that a task gathers before it hands them on.
+GATHERED = 1 << 21
 ROWS = (np.uint64(0xD6E8FEB86659FD93), np.uint64(0xA0761D6478BD642F))
-
-
-class WordCodes(dict):
-    """The place of each word in two lists of random-looking 64-bit codes."""
-
-    def __init__(self) -> None:
-        self.codes = array("Q"), array("Q")
-
-    def __missing__(self, word: bytes) -> int:
-        digest = xxh3_128_digest(word)
-        self[word] = place = len(self.codes[0])
-        for codes, half in zip(self.codes, (digest[:8], digest[8:]), strict=True):
-            codes.append(int.from_bytes(half, "little"))
-        return place
-
-    def windows(self, texts: list[bytes], width: int) -> tuple[np.ndarray, ...]:
-        """Of all windows of the texts: two hashes, the text's place in the list, and the first word's in the text."""
-        if len(self) > REMEMBERED:
-            self.clear()
-            self.codes = array("Q"), array("Q")
-        words = [text.split() for text in texts]
-        counts = np.array([len(x) for x in words], np.int64)
-        places = np.fromiter((self[word] for own in words for word in own), np.int64, int(counts.sum()))
-        n = max(0, len(places) - width + 1)
-        row = np.repeat(np.arange(len(texts)), counts)
-        whole = np.flatnonzero(row[:n] == row[width - 1 :][:n])
-        hashes = []
-        for codes, step in zip(self.codes, STEPS, strict=True):
-            code, found = np.array(codes, np.uint64)[places], np.zeros(n, np.uint64)
-            for i in range(width):
-                found = found * step + code[i : i + n]
-            hashes.append(found[whole])
-        return *hashes, row[whole], (np.arange(len(places)) - np.repeat(np.cumsum(counts) - counts, counts))[whole]
+#: Bits for a window's start, enough for any text that fits a row, and for the document's key; the rest is more of its hash.
+START_BITS, KEY_BITS = 30, 17
 
 
 def _cells(hashes: np.ndarray, cell_bits: int) -> list[np.ndarray]:
@@ -80,16 +48,6 @@ def _cells(hashes: np.ndarray, cell_bits: int) -> list[np.ndarray]:
     return [((hashes ^ (hashes >> np.uint64(31))) * row) >> np.uint64(64 - cell_bits) for row in ROWS]
 
 
-#: Texts whose windows are taken together.
-TOGETHER = 1024
-
-
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for first in range(0, batch.num_rows, TOGETHER):
-            yield batch.slice(first, TOGETHER)
-
-
 def _steps(cells: np.ndarray, start: int) -> bytes:
     """Sorted cells as compressed steps from one to the next; the planes of higher bytes are nearly all zeros."""
     steps = np.diff(cells, prepend=np.uint64(start)).astype("<u4")
@@ -108,7 +66,7 @@ def repeated_cells(docs: DataFrame, text_column: str, width: int, cell_bits: int
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A task's sparse sketches. A cell stands once or twice, as twice says all that is asked."""
-        known, held = WordCodes(), []
+        held: list[list[np.ndarray]] = []
 
         def out() -> Iterator[pa.RecordBatch]:
             parts, steps = [], []
@@ -124,13 +82,14 @@ def repeated_cells(docs: DataFrame, text_column: str, width: int, cell_bits: int
                         steps.append(_steps(cells[a:b], part * in_part))
             yield pa.RecordBatch.from_arrays([pa.array(parts, pa.int32()), pa.array(steps, pa.binary())], ["part", "steps"])
 
-        for batch in _slices(batches):
-            hashes, _, row, _ = known.windows(utf8(batch.column(0)), width)
-            _, once = np.unique(hashes ^ (row.astype(np.uint64) * STEPS[0]), return_index=True)  # repeats within a document don't count
-            held.append(_cells(hashes[once], cell_bits))
-            if sum(len(x[0]) for x in held) >= GATHERED:
-                yield from out()
-                held = []
+        for batch in batches:
+            for part in slices(batch, 0):
+                (hashes,), row, _ = window_hashes(*word_hashes(part.column(0)), width)
+                _, once = np.unique(hashes ^ (row.astype(np.uint64) * ROWS[1]), return_index=True)  # repeats within a document don't count
+                held.append(_cells(hashes[once], cell_bits))
+                if sum(len(x[0]) for x in held) >= GATHERED:
+                    yield from out()
+                    held = []
         if held:
             yield from out()
 
@@ -164,63 +123,62 @@ def repeated_cells(docs: DataFrame, text_column: str, width: int, cell_bits: int
 
 def _text_key(text: Column) -> Column:
     """Tells rows apart that share an identifier."""
-    return F.hash(F.coalesce(text, F.lit("")))
+    return F.pmod(F.xxhash64(F.coalesce(text, F.lit(""))), F.lit(1 << KEY_BITS))
 
 
 def covered_windows(docs: DataFrame, id_column: str, text_column: str, width: int, cell_bits: int) -> DataFrame:
     """The windows that also start in a document with a smaller identifier: id, key, and either start or starts (4 bytes each)."""
-    spark = docs.sparkSession
-    sketch = spark.sparkContext.broadcast(repeated_cells(docs, text_column, width, cell_bits))
+    sketch = docs.sparkSession.sparkContext.broadcast(repeated_cells(docs, text_column, width, cell_bits))
     id_type = docs.schema[id_column].dataType
-    fields = [
-        StructField("hash", LongType()), StructField("place", LongType()), StructField("id", id_type), StructField("key", IntegerType()),
-        StructField("starts", BinaryType()),
-    ]
+    schema = StructType([StructField("hash", LongType()), StructField("place", LongType()), StructField("id", id_type), StructField("starts", BinaryType())])
+    above, key_mask = np.uint64(START_BITS + KEY_BITS), (1 << KEY_BITS) - 1
+
+    def report(ids: pa.Array, keys: np.ndarray, hashes: np.ndarray, more: np.ndarray, row: np.ndarray, start: np.ndarray) -> pa.RecordBatch:
+        """The smallest identifier with a window speaks for the task's documents; for the others it is settled that the window is covered."""
+        rank = pc.rank(ids, null_placement="at_end", tiebreaker="min").to_numpy()[row]
+        order = np.lexsort((rank, more, hashes))
+        new = np.ones(len(order), bool)
+        new[1:] = (np.diff(hashes[order]) != 0) | (np.diff(more[order]) != 0)
+        covered = np.zeros(len(order), bool)
+        covered[order] = rank[order] > rank[order[new]][np.cumsum(new) - 1]
+        order = np.flatnonzero(covered)[np.argsort(row[covered], kind="stable")]
+        own, at = np.unique(row[order], return_index=True)
+        settled = [x.astype("<i4").tobytes() for x in np.split(start[order], at[1:])] if len(own) else []
+        place = more[~covered] << above | (keys[row[~covered]] << START_BITS | start[~covered]).astype(np.uint64)
+        columns = [
+            pa.array(np.append(hashes[~covered], mixed(keys[own].view(np.uint64) + hashes[order[at]])).view(np.int64)),  # spread over tasks
+            pa.array(np.append(place, (keys[own] << START_BITS).astype(np.uint64)).view(np.int64)),
+            ids.take(pa.array(np.append(row[~covered], own))), pa.array([None] * int((~covered).sum()) + settled, pa.binary()),
+        ]
+        return pa.RecordBatch.from_arrays(columns, schema.names)
 
     def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Windows estimated to be repeated. `place` holds 32 more bits of hash, then the window's start.
-
-        The smallest identifier with a window speaks for the batch. For the others it is settled that the window is
-        covered; these have one row a document.
-        """
-        known = WordCodes()
-        for whole in batches:
-            found = []
-            for first in range(0, whole.num_rows, TOGETHER):
-                hashes, more, row, start = known.windows(utf8(whole.column(1).slice(first, TOGETHER)), width)
+        """Windows estimated to be repeated."""
+        held, ids, keys, rows, windows = [], [], [], 0, 0
+        for batch in batches:
+            for part in slices(batch, 1):
+                (hashes, more), row, start = window_hashes(*word_hashes(part.column(1), hashes=2), width)
                 often = np.ones(len(hashes), bool)
                 for bits, cells in zip(sketch.value, _cells(hashes, cell_bits), strict=True):
                     often &= (bits[cells >> np.uint64(3)] >> (cells & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
-                found.append((hashes[often], more[often] >> np.uint64(32), row[often] + first, start[often]))
-            if not found:
-                continue
-            hashes, more, row, start = (np.concatenate(x) for x in zip(*found, strict=True))
-            rank = pc.rank(whole.column(0), null_placement="at_end", tiebreaker="min").to_numpy()[row]
-            order = np.lexsort((rank, more, hashes))
-            new = np.ones(len(order), bool)
-            new[1:] = (np.diff(hashes[order]) != 0) | (np.diff(more[order]) != 0)
-            covered = np.zeros(len(order), bool)
-            covered[order] = rank[order] > rank[order[new]][np.cumsum(new) - 1]
-            place = more << np.uint64(32) | start.astype(np.uint64)
-            own, at = np.unique(row[covered], return_index=True)
-            settled = [x.astype("<i4").tobytes() for x in np.split(start[covered], at[1:])] if len(own) else []
-            rows = pa.array(np.append(row[~covered], own))
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(np.append(hashes[~covered], hashes[covered][at]).view(np.int64)),
-                    pa.array(np.append(place[~covered], place[covered][at]).view(np.int64)),
-                    whole.column(0).take(rows), whole.column(2).take(rows),
-                    pa.array([None] * int((~covered).sum()) + settled, pa.binary()),
-                ],
-                [field.name for field in fields],
-            )
+                held.append((hashes[often], more[often] >> above, row[often] + rows, start[often]))
+                ids.append(part.column(0))
+                keys.append(part.column(2).to_numpy())
+                rows, windows = rows + part.num_rows, windows + len(held[-1][0])
+                if windows >= GATHERED:
+                    yield report(pa.concat_arrays(ids), np.concatenate(keys), *(np.concatenate(x) for x in zip(*held, strict=True)))
+                    held, ids, keys, rows, windows = [], [], [], 0, 0
+        if windows:
+            yield report(pa.concat_arrays(ids), np.concatenate(keys), *(np.concatenate(x) for x in zip(*held, strict=True)))
 
     keyed = docs.select(docs[id_column].alias("id"), docs[text_column].alias("text"), _text_key(docs[text_column]).alias("key"))
-    windows = keyed.mapInArrow(repeated, StructType(fields))
-    least = F.min("id").over(Window.partitionBy("hash", F.shiftright("place", 32)))
+    windows = keyed.mapInArrow(repeated, schema)
+    more = F.shiftrightunsigned("place", START_BITS + KEY_BITS)
+    least = F.min(F.when(F.isnull("starts"), F.col("id"))).over(Window.partitionBy("hash", more))
     smaller = F.coalesce(least < F.col("id"), F.isnull("id") & F.isnotnull(least))
-    start = F.when(F.isnull("starts"), F.col("place").bitwiseAND(F.lit(2**31 - 1)).cast("int"))
-    return windows.withColumn("smaller", smaller).where("smaller or starts is not null").select("id", "key", start.alias("start"), "starts")
+    start = F.when(F.isnull("starts"), F.col("place").bitwiseAND(F.lit((1 << START_BITS) - 1)).cast("int"))
+    key = F.shiftright("place", START_BITS).bitwiseAND(F.lit(key_mask))
+    return windows.withColumn("smaller", smaller).where("smaller or starts is not null").select("id", key.alias("key"), start.alias("start"), "starts")
 
 
 def _removed(words: int, starts: np.ndarray, width: int) -> np.ndarray:
@@ -252,13 +210,19 @@ def cut_repeats(
             kept.append(b" ".join(words).decode())
         return pa.StructArray.from_arrays([pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())], ["n_words", "n_removed", "kept_text"])
 
+    shared_root(docs.sparkSession)
     covered = covered_windows(docs, id_column, text_column, width, cell_bits)
     # of one document: no more than its words
-    starts = covered.groupBy("id", "key").agg(F.collect_list("start").alias("single"), F.collect_list("starts").alias("settled"))
+    starts = covered.groupBy("id", "key").agg(F.collect_list("start").alias("single"), F.collect_list("starts").alias("settled")).checkpoint()
     rows = docs.select(F.struct("*").alias("row"), docs[id_column].alias("own"), _text_key(docs[text_column]).alias("of"))
-    met = rows.join(starts, rows["own"].eqNullSafe(starts["id"]) & (rows["of"] == starts["key"]), "left")
+    some = docs.sparkSession.sparkContext.broadcast(key_filter(starts.select(F.xxhash64("id", "key").alias("key")), "key"))
+    loses = F.arrow_udf(lambda keys: pa.array(may_hold(some.value, keys.to_numpy())), "boolean")
+    rows = rows.withColumn("loses", loses(F.xxhash64("own", "of")))
+    met = rows.where("loses").join(starts, rows["own"].eqNullSafe(starts["id"]) & (rows["of"] == starts["key"]), "left")
+    whole = rows.where("not loses").select("row", *(F.lit(None).cast(starts.schema[name].dataType).alias(name) for name in ("single", "settled")))
     result = F.arrow_udf(cut, "n_words long, n_removed long, kept_text string")
-    return met.select("row", result(F.col("row")[text_column], "single", "settled").alias("cut")).select("row", "cut.*")
+    both = met.select("row", "single", "settled").unionAll(whole)
+    return both.select("row", result(F.col("row")[text_column], "single", "settled").alias("cut")).select("row", "cut.*")
 
 
 def without_repeats(docs: DataFrame, width: int = 13, cell_bits: int = 28, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
