@@ -24,20 +24,22 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 from zstandard import ZstdCompressor, ZstdDecompressor
 
 from reelsync.llm.membership import key_filter, may_hold
 from reelsync.llm.text import utf8
-from reelsync.llm.windows import mixed, slices, window_hashes, word_hashes
+from reelsync.llm.windows import slices, window_hashes, word_hashes
 from reelsync.session import shared_root
 
 #: Parts of a sketch row that are merged apart from each other.
 PARTS = 256
-#: Windows that a task gathers before it hands them on.
-GATHERED = 1 << 21
+#: Windows whose cells a task gathers before it hands on a sketch of them, and windows that it gathers with their places.
+SKETCHED, GATHERED = 1 << 21, 1 << 19
+#: Windows, by the sketch's count, in a range of hashes that is grouped at once.
+RANGE = 1 << 20
 ROWS = (np.uint64(0xD6E8FEB86659FD93), np.uint64(0xA0761D6478BD642F))
 #: Bits for a window's start, enough for any text that fits a row, and for the document's key; the rest is more of its hash.
 START_BITS, KEY_BITS = 30, 17
@@ -48,10 +50,19 @@ def _cells(hashes: np.ndarray, cell_bits: int) -> list[np.ndarray]:
     return [((hashes ^ (hashes >> np.uint64(31))) * row) >> np.uint64(64 - cell_bits) for row in ROWS]
 
 
+def _planes(numbers: np.ndarray) -> bytes:
+    """Numbers with their first bytes together, then their second ones, and so on: those of higher bytes are nearly all zeros."""
+    return ZstdCompressor(level=1).compress(numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes())
+
+
+def _from_planes(planes: bytes) -> np.ndarray:
+    """What `_planes` was given, if that was 8 bytes wide."""
+    return np.ascontiguousarray(np.frombuffer(ZstdDecompressor().decompress(planes), np.uint8).reshape(8, -1).T).view("<u8").reshape(-1)
+
+
 def _steps(cells: np.ndarray, start: int) -> bytes:
-    """Sorted cells as compressed steps from one to the next; the planes of higher bytes are nearly all zeros."""
-    steps = np.diff(cells, prepend=np.uint64(start)).astype("<u4")
-    return ZstdCompressor(level=1).compress(steps.view(np.uint8).reshape(-1, 4).T.tobytes())
+    """Sorted cells as steps from one to the next."""
+    return _planes(np.diff(cells, prepend=np.uint64(start)).astype("<u4"))
 
 
 def _from_steps(steps: bytes) -> np.ndarray:
@@ -60,8 +71,8 @@ def _from_steps(steps: bytes) -> np.ndarray:
     return np.cumsum(np.ascontiguousarray(planes.T).view("<u4").reshape(-1), dtype=np.int64)
 
 
-def repeated_cells(docs: DataFrame, text_column: str, width: int, cell_bits: int) -> np.ndarray:
-    """The merged sketch: for each of its rows, a bit for each cell that says whether its count is above one."""
+def repeated_cells(docs: DataFrame, text_column: str, width: int, cell_bits: int) -> tuple[np.ndarray, int]:
+    """The merged sketch, for each of its rows a bit for each cell that says whether its count is above one; and the number of windows."""
     in_part = (1 << cell_bits) // PARTS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,7 +98,7 @@ def repeated_cells(docs: DataFrame, text_column: str, width: int, cell_bits: int
                 (hashes,), row, _ = window_hashes(*word_hashes(part.column(0)), width)
                 _, once = np.unique(hashes ^ (row.astype(np.uint64) * ROWS[1]), return_index=True)  # repeats within a document don't count
                 held.append(_cells(hashes[once], cell_bits))
-                if sum(len(x[0]) for x in held) >= GATHERED:
+                if sum(len(x[0]) for x in held) >= SKETCHED:
                     yield from out()
                     held = []
         if held:
@@ -95,30 +106,32 @@ def repeated_cells(docs: DataFrame, text_column: str, width: int, cell_bits: int
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Sums, up to two, of the sketches' parts; each part meets in one task, sorted."""
-        part, counts = None, np.zeros(0, np.uint8)
+        part, counts, windows = None, np.zeros(0, np.uint8), 0
 
         def out() -> Iterator[pa.RecordBatch]:
             if part is not None:
                 bits = np.packbits(counts > 1, bitorder="little").tobytes()
-                yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([bits], pa.binary())], ["part", "bits"])
+                yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([bits], pa.binary()), pa.array([windows])], ["part", "bits", "windows"])
 
         for batch in batches:
             for own, steps in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 if own != part:
                     yield from out()
-                    part, counts = own, np.zeros(in_part, np.uint8)
+                    part, counts, windows = own, np.zeros(in_part, np.uint8), 0
                 cells = _from_steps(steps)
+                windows += len(cells)
                 twice = cells[1:][cells[1:] == cells[:-1]]
                 counts[cells] = np.minimum(counts[cells] + 1, 2)
                 counts[twice] = 2
         yield from out()
 
     sketches = docs.select(text_column).mapInArrow(count, "part int, steps binary")
-    merged = sketches.repartition("part").sortWithinPartitions("part").mapInArrow(merge, "part int, bits binary")
-    bits = np.zeros((len(ROWS) * PARTS, in_part // 8), np.uint8)
+    merged = sketches.repartition("part").sortWithinPartitions("part").mapInArrow(merge, "part int, bits binary, windows long")
+    bits, windows = np.zeros((len(ROWS) * PARTS, in_part // 8), np.uint8), 0
     for row in merged.toLocalIterator():  # as many rows as there are parts, each of a fixed size
         bits[row["part"]] = np.frombuffer(row["bits"], np.uint8)
-    return bits.reshape(len(ROWS), -1)
+        windows += row["windows"]
+    return bits.reshape(len(ROWS), -1), windows // len(ROWS)
 
 
 def _text_key(text: Column) -> Column:
@@ -127,58 +140,98 @@ def _text_key(text: Column) -> Column:
 
 
 def covered_windows(docs: DataFrame, id_column: str, text_column: str, width: int, cell_bits: int) -> DataFrame:
-    """The windows that also start in a document with a smaller identifier: id, key, and either start or starts (4 bytes each)."""
-    sketch = docs.sparkSession.sparkContext.broadcast(repeated_cells(docs, text_column, width, cell_bits))
+    """The windows that also start in a document with a smaller identifier: id, key, starts (4 bytes each), in several rows a document."""
+    bits, total = repeated_cells(docs, text_column, width, cell_bits)
+    sketch = docs.sparkSession.sparkContext.broadcast(bits)
+    range_bits = np.uint64(max(1, (total // RANGE).bit_length()))
     id_type = docs.schema[id_column].dataType
-    schema = StructType([StructField("hash", LongType()), StructField("place", LongType()), StructField("id", id_type), StructField("starts", BinaryType())])
-    above, key_mask = np.uint64(START_BITS + KEY_BITS), (1 << KEY_BITS) - 1
-
-    def report(ids: pa.Array, keys: np.ndarray, hashes: np.ndarray, more: np.ndarray, row: np.ndarray, start: np.ndarray) -> pa.RecordBatch:
-        """The smallest identifier with a window speaks for the task's documents; for the others it is settled that the window is covered."""
-        rank = pc.rank(ids, null_placement="at_end", tiebreaker="min").to_numpy()[row]
-        order = np.lexsort((rank, more, hashes))
+    packed = StructType([
+        StructField("range", LongType()), StructField("hashes", BinaryType()), StructField("places", BinaryType()), StructField("ids", ArrayType(id_type)),
+    ])
+    found = StructType([StructField("id", id_type), StructField("key", LongType()), StructField("starts", BinaryType())])
+    above, key_mask, start_mask = np.uint64(START_BITS + KEY_BITS), (1 << KEY_BITS) - 1, (1 << START_BITS) - 1
+
+    def split(ids: pa.Array, hashes: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Of windows sorted by hash, those that stand first with the smallest identifier, and those covered by them."""
+        rank = pc.rank(ids, null_placement="at_end", tiebreaker="min").to_numpy().astype(np.int64)
+        order = np.lexsort((rank, places >> above, hashes))
         new = np.ones(len(order), bool)
-        new[1:] = (np.diff(hashes[order]) != 0) | (np.diff(more[order]) != 0)
-        covered = np.zeros(len(order), bool)
-        covered[order] = rank[order] > rank[order[new]][np.cumsum(new) - 1]
-        order = np.flatnonzero(covered)[np.argsort(row[covered], kind="stable")]
-        own, at = np.unique(row[order], return_index=True)
-        settled = [x.astype("<i4").tobytes() for x in np.split(start[order], at[1:])] if len(own) else []
-        place = more[~covered] << above | (keys[row[~covered]] << START_BITS | start[~covered]).astype(np.uint64)
-        columns = [
-            pa.array(np.append(hashes[~covered], mixed(keys[own].view(np.uint64) + hashes[order[at]])).view(np.int64)),  # spread over tasks
-            pa.array(np.append(place, (keys[own] << START_BITS).astype(np.uint64)).view(np.int64)),
-            ids.take(pa.array(np.append(row[~covered], own))), pa.array([None] * int((~covered).sum()) + settled, pa.binary()),
-        ]
-        return pa.RecordBatch.from_arrays(columns, schema.names)
+        new[1:] = (np.diff(hashes[order]) != 0) | (np.diff(places[order] >> above) != 0)
+        covered = rank[order] > rank[order[new]][np.cumsum(new) - 1]
+        return order[~covered], order[covered]
+
+    def by_document(ids: pa.Array, places: np.ndarray) -> list[pa.Array]:
+        """The columns of `found` for covered windows."""
+        rank = pc.rank(ids, null_placement="at_end", tiebreaker="min").to_numpy().astype(np.int64)
+        key = (places >> np.uint64(START_BITS)).astype(np.int64) & key_mask
+        order = np.lexsort((key, rank))
+        first = np.flatnonzero((np.diff(rank[order], prepend=-1) != 0) | (np.diff(key[order], prepend=-1) != 0))
+        starts = (places[order] & np.uint64(start_mask)).astype("<i4")
+        each = [own.tobytes() for own in np.split(starts, first[1:])] if len(first) else []
+        return [ids.take(pa.array(order[first])), pa.array(key[order[first]]), pa.array(each, pa.binary())]
+
+    def pack(ids: pa.Array, hashes: np.ndarray, places: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """One row for each range of hashes; windows already known to be covered have rows of their own, without hashes."""
+        stay, covered = split(ids, hashes, places)
+        settled = by_document(ids.take(pa.array(covered)), places[covered])
+        hashes, places, its = hashes[stay], places[stay], ids.take(pa.array(stay))
+        ranges = hashes >> (np.uint64(64) - range_bits)
+        first = np.flatnonzero(np.diff(ranges, prepend=np.uint64(1 << 63)))
+        ends = np.append(first[1:], len(stay))
+        blocks = [(_planes(np.diff(hashes[a:b], prepend=np.uint64(0))), _planes(places[a:b])) for a, b in zip(first, ends, strict=True)]
+        lists = pa.ListArray.from_arrays(pa.array(np.append(first, len(stay)), pa.int32()), its)
+        yield pa.RecordBatch.from_arrays([pa.array(ranges[first].astype(np.int64)), *(pa.array(x, pa.binary()) for x in (zip(*blocks) if blocks else ([], []))), lists], packed.names)
+        own, keys, starts = settled
+        lists = pa.ListArray.from_arrays(pa.array(np.arange(len(own) + 1), pa.int32()), own)
+        yield pa.RecordBatch.from_arrays([pa.array(-1 - keys.to_numpy()), pa.nulls(len(own), pa.binary()), starts, lists], packed.names)
 
     def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Windows estimated to be repeated."""
-        held, ids, keys, rows, windows = [], [], [], 0, 0
+        held, windows = [], 0
         for batch in batches:
             for part in slices(batch, 1):
                 (hashes, more), row, start = window_hashes(*word_hashes(part.column(1), hashes=2), width)
                 often = np.ones(len(hashes), bool)
-                for bits, cells in zip(sketch.value, _cells(hashes, cell_bits), strict=True):
-                    often &= (bits[cells >> np.uint64(3)] >> (cells & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
-                held.append((hashes[often], more[often] >> above, row[often] + rows, start[often]))
-                ids.append(part.column(0))
-                keys.append(part.column(2).to_numpy())
-                rows, windows = rows + part.num_rows, windows + len(held[-1][0])
+                for cells_often, cells in zip(sketch.value, _cells(hashes, cell_bits), strict=True):
+                    often &= (cells_often[cells >> np.uint64(3)] >> (cells & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+                row = row[often]
+                known = (part.column(2).to_numpy()[row] << START_BITS | start[often]).astype(np.uint64)
+                held.append((part.column(0).take(pa.array(row)), hashes[often], more[often] >> above << above | known))
+                windows += len(row)
                 if windows >= GATHERED:
-                    yield report(pa.concat_arrays(ids), np.concatenate(keys), *(np.concatenate(x) for x in zip(*held, strict=True)))
-                    held, ids, keys, rows, windows = [], [], [], 0, 0
+                    yield from pack(*gathered(held))
+                    held, windows = [], 0
         if windows:
-            yield report(pa.concat_arrays(ids), np.concatenate(keys), *(np.concatenate(x) for x in zip(*held, strict=True)))
+            yield from pack(*gathered(held))
+
+    def gathered(held: list[tuple]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        ids, hashes, places = zip(*held, strict=True)
+        return pa.concat_arrays(ids), np.concatenate(hashes), np.concatenate(places)
+
+    def group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Rows arrive sorted by range."""
+        held, current = [], None
+
+        def out() -> Iterator[pa.RecordBatch]:
+            if held:
+                ids, hashes, places = gathered(held)
+                _, covered = split(ids, hashes, places)
+                yield pa.RecordBatch.from_arrays(by_document(ids.take(pa.array(covered)), places[covered]), found.names)
+
+        for batch in batches:
+            settled = batch.filter(pc.is_null(batch.column(1)))
+            keys = -1 - settled.column(0).to_numpy()
+            yield pa.RecordBatch.from_arrays([settled.column(3).flatten(), pa.array(keys), settled.column(2)], found.names)
+            blocks = batch.filter(pc.is_valid(batch.column(1)))
+            for i, (number, hashes, places) in enumerate(zip(*(blocks.column(c).to_pylist() for c in range(3)), strict=True)):
+                if number != current:
+                    yield from out()
+                    held, current = [], number
+                held.append((blocks.column(3).slice(i, 1).flatten(), np.cumsum(_from_planes(hashes), dtype=np.uint64), _from_planes(places)))
+        yield from out()
 
     keyed = docs.select(docs[id_column].alias("id"), docs[text_column].alias("text"), _text_key(docs[text_column]).alias("key"))
-    windows = keyed.mapInArrow(repeated, schema)
-    more = F.shiftrightunsigned("place", START_BITS + KEY_BITS)
-    least = F.min(F.when(F.isnull("starts"), F.col("id"))).over(Window.partitionBy("hash", more))
-    smaller = F.coalesce(least < F.col("id"), F.isnull("id") & F.isnotnull(least))
-    start = F.when(F.isnull("starts"), F.col("place").bitwiseAND(F.lit((1 << START_BITS) - 1)).cast("int"))
-    key = F.shiftright("place", START_BITS).bitwiseAND(F.lit(key_mask))
-    return windows.withColumn("smaller", smaller).where("smaller or starts is not null").select("id", key.alias("key"), start.alias("start"), "starts")
+    return keyed.mapInArrow(repeated, packed).repartition("range").sortWithinPartitions("range").mapInArrow(group, found)
 
 
 def _removed(words: int, starts: np.ndarray, width: int) -> np.ndarray:
@@ -195,13 +248,12 @@ def cut_repeats(
 ) -> DataFrame:
     """For each document: row (all its columns), n_words, n_removed and kept_text, the words that stay joined by single spaces."""
 
-    def cut(texts: pa.Array, one_by_one: pa.Array, settled: pa.Array) -> pa.Array:
+    def cut(texts: pa.Array, covered: pa.Array) -> pa.Array:
         counts, removed, kept = [], [], []
-        for text, single, several in zip(utf8(texts), one_by_one, settled, strict=True):
+        for text, starts in zip(utf8(texts), covered, strict=True):
             words = text.split()
-            if single.is_valid:
-                starts = [single.values.to_numpy(), *(np.frombuffer(x, "<i4") for x in several.as_py())]
-                gone = _removed(len(words), np.concatenate(starts), width)
+            if starts.is_valid:
+                gone = _removed(len(words), np.concatenate([np.frombuffer(x, "<i4") for x in starts.as_py()]), width)
                 words, n = [word for word, out in zip(words, gone, strict=True) if not out], len(words)
             else:
                 n = len(words)
@@ -213,16 +265,16 @@ def cut_repeats(
     shared_root(docs.sparkSession)
     covered = covered_windows(docs, id_column, text_column, width, cell_bits)
     # of one document: no more than its words
-    starts = covered.groupBy("id", "key").agg(F.collect_list("start").alias("single"), F.collect_list("starts").alias("settled")).checkpoint()
+    starts = covered.groupBy("id", "key").agg(F.collect_list("starts").alias("starts")).checkpoint()
     rows = docs.select(F.struct("*").alias("row"), docs[id_column].alias("own"), _text_key(docs[text_column]).alias("of"))
     some = docs.sparkSession.sparkContext.broadcast(key_filter(starts.select(F.xxhash64("id", "key").alias("key")), "key"))
     loses = F.arrow_udf(lambda keys: pa.array(may_hold(some.value, keys.to_numpy())), "boolean")
     rows = rows.withColumn("loses", loses(F.xxhash64("own", "of")))
     met = rows.where("loses").join(starts, rows["own"].eqNullSafe(starts["id"]) & (rows["of"] == starts["key"]), "left")
-    whole = rows.where("not loses").select("row", *(F.lit(None).cast(starts.schema[name].dataType).alias(name) for name in ("single", "settled")))
+    whole = rows.where("not loses").select("row", F.lit(None).cast("array<binary>").alias("starts"))
     result = F.arrow_udf(cut, "n_words long, n_removed long, kept_text string")
-    both = met.select("row", "single", "settled").unionAll(whole)
-    return both.select("row", result(F.col("row")[text_column], "single", "settled").alias("cut")).select("row", "cut.*")
+    both = met.select("row", "starts").unionAll(whole)
+    return both.select("row", result(F.col("row")[text_column], "starts").alias("cut")).select("row", "cut.*")
 
 
 def without_repeats(docs: DataFrame, width: int = 13, cell_bits: int = 28, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

@@ -15,9 +15,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text that are hashed together.
-PIECE = 1 << 20
+PIECE = 1 << 18
 #: Bytes of text whose windows are taken together.
-TOGETHER = 1 << 22
+TOGETHER = 1 << 20
 RATIO = 0x9E3779B97F4A7C13
 STEPS = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F))
 MIX = np.uint64(0xD6E8FEB86659FD93)
