@@ -14,7 +14,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, functions as F
 
 from reelsync.functions.timefmt import from_micros, parse_checkpoint, render_checkpoint, ts_literal
-from reelsync.operators.joins import hot_key_join
 from reelsync.sources.catalog import FilmSource
 from reelsync.spec import NO_WATERMARK_MARKERS, SOURCE_STATE_KEY, SOURCES, STATE_KEYS
 
@@ -101,16 +100,14 @@ def changed_rows(table: DataFrame, lo=None, hi=None) -> DataFrame:
 
 
 def fanout(bridge: DataFrame, other_key: str, changed_ids: DataFrame, film: DataFrame,
-           count_name: str, known_hot: list | None = None) -> DataFrame:
+           count_name: str) -> DataFrame:
     """Films linked through ``bridge`` to a changed key: ``film_id, <count_name>``.
 
     Counts distinct changed keys per film; repeated links count once and dangling
-    film ids are dropped.  The semi-join by the changed key stays balanced when one
-    key (a placeholder person, a popular genre) links to a large share of films.
+    film ids are dropped.
     """
     keys = changed_ids.select(F.col("id").alias(other_key)).distinct()
-    links = hot_key_join(bridge.select("film_work_id", other_key), keys, other_key, "left_semi",
-                         known_hot=known_hot)
+    links = bridge.select("film_work_id", other_key).join(keys, other_key, "left_semi")
     per_film = (links.groupBy("film_work_id")
                 .agg(F.countDistinct(other_key).alias(count_name))
                 .withColumnRenamed("film_work_id", "film_id"))
@@ -120,14 +117,12 @@ def fanout(bridge: DataFrame, other_key: str, changed_ids: DataFrame, film: Data
 
 def person_fanout(src: FilmSource, lo=None, hi=None) -> DataFrame:
     changed = changed_rows(src.person, lo, hi)
-    return fanout(src.credits, "person_id", changed, src.film, "changed_people",
-                  src.hot_keys_of("credits", "person_id"))
+    return fanout(src.credits, "person_id", changed, src.film, "changed_people")
 
 
 def genre_fanout(src: FilmSource, lo=None, hi=None) -> DataFrame:
     changed = changed_rows(src.genre, lo, hi)
-    return fanout(src.genre_links, "genre_id", changed, src.film, "changed_genres",
-                  src.hot_keys_of("genre_links", "genre_id"))
+    return fanout(src.genre_links, "genre_id", changed, src.film, "changed_genres")
 
 
 @dataclass(frozen=True)
@@ -217,8 +212,7 @@ def refresh_plan(src: FilmSource, feed: DataFrame, minutes: int = 15) -> DataFra
 
     def linked(bridge: str, key: str, changed: DataFrame) -> DataFrame:
         cycles = changed.groupBy(F.col("id").alias(key)).agg(F.collect_list("cycle_end").alias("cycles"))
-        links = hot_key_join(getattr(src, bridge).select("film_work_id", key), cycles, key,
-                             known_hot=src.hot_keys_of(bridge, key))
+        links = getattr(src, bridge).select("film_work_id", key).join(cycles, key)
         return (links.select(F.col("film_work_id").alias("id"), "cycles").join(src.film.select("id"), "id", "left_semi")
                 .select(F.explode("cycles").alias("cycle_end"), "id"))
 

@@ -17,7 +17,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from reelsync.operators.joins import hot_key_join
 from reelsync.sources.catalog import FilmSource
 from reelsync.spec import ROLES
 
@@ -34,23 +33,17 @@ DOCUMENT_DDL = ("id string, imdb_rating double, genre array<string>, title strin
 
 
 def credited_people(src: FilmSource) -> DataFrame:
-    """Credits whose person exists: ``film_work_id, person_id, person_name, person_role``.
-
-    Dangling person ids drop out here; the join stays balanced when one person holds
-    a large share of the credits.
-    """
+    """Credits whose person exists: ``film_work_id, person_id, person_name, person_role``."""
     credits = src.credits.select("film_work_id", "person_id", F.col("role").alias("person_role"))
     people = src.person.select(F.col("id").alias("person_id"), F.col("full_name").alias("person_name"))
-    return hot_key_join(credits, people, "person_id", "inner",
-                        known_hot=src.hot_keys_of("credits", "person_id"))
+    return credits.join(people, "person_id", "inner")
 
 
 def linked_genre_names(src: FilmSource) -> DataFrame:
     """Genre links with the linked genre's name: ``film_work_id, name`` (NULL when dangling)."""
     links = src.genre_links.select("film_work_id", "genre_id")
     genres = src.genre.select(F.col("id").alias("genre_id"), "name")
-    return hot_key_join(links, genres, "genre_id", "left",
-                        known_hot=src.hot_keys_of("genre_links", "genre_id")).select("film_work_id", "name")
+    return links.join(genres, "genre_id", "left").select("film_work_id", "name")
 
 
 def persons_branch(credited: DataFrame) -> DataFrame:

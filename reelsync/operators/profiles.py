@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from reelsync.operators.joins import hot_key_join
 from reelsync.sources.catalog import FilmSource
 from reelsync.spec import ROLES
 
@@ -47,9 +46,7 @@ def genre_film_counts(src: FilmSource) -> DataFrame:
 
 def person_credit_counts(src: FilmSource) -> DataFrame:
     """``person_id, role, films, links`` over credits of existing people."""
-    credits = hot_key_join(src.credits.select("person_id", "role", "film_work_id"),
-                           _known_people(src), "person_id", "left_semi",
-                           known_hot=src.hot_keys_of("credits", "person_id"))
+    credits = src.credits.select("person_id", "role", "film_work_id").join(_known_people(src), "person_id", "left_semi")
     flagged = credits.join(_existing_films(src).withColumn("film_ok", F.lit(True)), "film_work_id", "left")
     return (flagged.groupBy("person_id", "role")
             .agg(F.countDistinct(F.when(F.col("film_ok"), F.col("film_work_id"))).alias("films"),
@@ -58,9 +55,7 @@ def person_credit_counts(src: FilmSource) -> DataFrame:
 
 def film_credit_summary(src: FilmSource) -> DataFrame:
     """``film_id, role, people, known``: distinct credited people per film and stored role."""
-    credits = hot_key_join(src.credits.select("film_work_id", "person_id", "role"),
-                           _known_people(src), "person_id", "left_semi",
-                           known_hot=src.hot_keys_of("credits", "person_id"))
+    credits = src.credits.select("film_work_id", "person_id", "role").join(_known_people(src), "person_id", "left_semi")
     credits = credits.join(_existing_films(src), "film_work_id", "left_semi")
     return (credits.groupBy(F.col("film_work_id").alias("film_id"), "role")
             .agg(F.countDistinct("person_id").alias("people"))

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, functions as F
 
 from reelsync.functions.timefmt import utc_date
 from reelsync.operators.changes import Intervals, changed_rows
-from reelsync.operators.joins import hot_key_join
 from reelsync.operators.quality import normalised_queries
 from reelsync.sources.catalog import FilmSource
 
@@ -33,8 +32,7 @@ def affected_estimate(src: FilmSource, intervals: Intervals) -> DataFrame:
         if iv is None:
             continue
         keys = changed_rows(dim, *iv).select(F.col("id").alias(key))
-        links = hot_key_join(getattr(src, bridge).select("film_work_id", key), keys, key, "left_semi",
-                             known_hot=src.hot_keys_of(bridge, key))
+        links = getattr(src, bridge).select("film_work_id", key).join(keys, key, "left_semi")
         parts.append(links.select(F.lit(cause).alias("cause"), F.col("film_work_id").alias("film_id")))
     spark = src.film.sparkSession
     seed = spark.createDataFrame([(c, None) for c in ("filmwork", "person", "genre")],

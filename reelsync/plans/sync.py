@@ -23,13 +23,14 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from reelsync.operators.changes import (
     Intervals, affected_films, capture_maxima, changed_rows, in_interval, saved_watermarks,
 )
-from reelsync.operators.nesting import film_documents
+from reelsync.operators.nesting import DOCUMENT_DDL, DOCUMENT_FIELDS, film_documents
+from reelsync.operators.snapshots import STATE_DDL, changed_films, film_states
 from reelsync.operators.validation import accepted, rejects, with_errors
 from reelsync.session import new_run_folder
 from reelsync.sinks.index import DocumentIndex
 from reelsync.sinks.quarantine import Quarantine
 from reelsync.sinks.state import WatermarkStore
-from reelsync.sinks.store import write_version
+from reelsync.sinks.store import read_versions, write_version
 from reelsync.sources.catalog import FilmSource, load_source, read_table
 from reelsync.spec import INITIAL_FLOOR, SOURCES
 
@@ -47,12 +48,13 @@ class SyncTargets:
     quarantine: Quarantine
     staging_root: str
     report_root: str
+    snapshot_root: str
 
     @staticmethod
     def under(spark: SparkSession, root: str) -> "SyncTargets":
         root = root.rstrip("/")
         return SyncTargets(DocumentIndex(spark, f"{root}/index"), WatermarkStore(spark, f"{root}/state"),
-                           Quarantine(spark, f"{root}/quarantine"), f"{root}/staging", f"{root}/reports")
+                           Quarantine(spark, f"{root}/quarantine"), f"{root}/staging", f"{root}/reports", f"{root}/snapshots")
 
     @staticmethod
     def fresh(spark: SparkSession, job: str) -> "SyncTargets":
@@ -67,7 +69,7 @@ class CycleResult:
     rejected: int = 0
     changed: dict = field(default_factory=dict)
     maxima: dict = field(default_factory=dict)
-    segment: str | None = None
+    written: DataFrame | None = None
     affected: DataFrame | None = None
 
 
@@ -92,8 +94,8 @@ def stage_documents(src: FilmSource, film_keys: DataFrame | None, staging_root:
 
 
 def deliver(staged: DataFrame, targets: SyncTargets, fail_after_part: bool = False,
-            whole: bool = False) -> tuple[str, int, int]:
-    """Upsert valid staged documents and quarantine rejects; returns (segment, loaded, rejected).
+            whole: bool = False) -> tuple[int, int]:
+    """Upsert valid staged documents and quarantine rejects; returns (loaded, rejected).
 
     With ``whole`` the documents replace the index instead.
     """
@@ -103,9 +105,12 @@ def deliver(staged: DataFrame, targets: SyncTargets, fail_after_part: bool = Fal
         first_part = valid.where(F.abs(F.hash("id")) % 2 == 0)
         targets.index.upsert(first_part)
         raise SyncInterrupted("injected failure after part of the documents were written")
-    segment = targets.index.replace(valid) if whole else targets.index.upsert(valid)
+    if whole:
+        targets.index.replace(valid)
+    else:
+        targets.index.upsert(valid)
     targets.quarantine.write(rejects(staged))
-    return segment, counts.get(True, 0), counts.get(False, 0)
+    return counts.get(True, 0), counts.get(False, 0)
 
 
 def _report(spark: SparkSession, targets: SyncTargets, result: CycleResult) -> None:
@@ -137,9 +142,9 @@ def run_load(src: FilmSource, targets: SyncTargets, film_keys: DataFrame | None,
     """Stage, deliver, then commit ``commit`` as the new watermarks."""
     spark = src.film.sparkSession
     staged = stage_documents(src, film_keys, targets.staging_root, materialize_keys)
-    segment, loaded, rejected = deliver(staged, targets, fail_after_part, whole)
+    loaded, rejected = deliver(staged, targets, fail_after_part, whole)
     targets.state.commit(commit)
-    result = CycleResult(kind, False, loaded, rejected, changed or {}, maxima or {}, segment,
+    result = CycleResult(kind, False, loaded, rejected, changed or {}, maxima or {}, accepted(staged),
                          staged.select("id"))
     _report(spark, targets, result)
     return result
@@ -176,10 +181,10 @@ def sync_cycle(src: FilmSource, targets: SyncTargets, saved: dict | None = None,
                fail_after_part: bool = False) -> CycleResult:
     """One scheduled cycle from the committed state (or ``saved``) of ``targets``.
 
-    Without a film watermark it is a first load, unless no film has a change time.
+    Without a film watermark it is a first load, unless no source has changed.
     """
     state = targets.state.current() if saved is None else saved
-    if state.get("filmwork") is None and src.film.where("modified is not null").limit(1).count():
+    if state.get("filmwork") is None and not Intervals.from_state(state, capture_maxima(src)).idle():
         return initial_load(src, targets, fail_after_part=fail_after_part)
     return refresh(src, targets, state, SOURCES, fail_after_part)
 
@@ -190,11 +195,33 @@ def full_rebuild(src: FilmSource, targets: SyncTargets) -> CycleResult:
     return run_load(src, targets, None, maxima, "rebuild", maxima=maxima, whole=True)
 
 
+def sync_snapshot(src: FilmSource, targets: SyncTargets) -> DataFrame:
+    """Carry what no change time shows, deleted films and edited links, from ``src`` into the index.
+
+    Compares ``src`` with the snapshot of the last call on the same ``targets``; the first call indexes every film.
+    Returns the writes: ``id, action`` (index or delete) and the document, whose fields are NULL for a deletion.
+    Rejected documents are quarantined and keep any earlier document.  What the next call compares with is
+    saved last, so a failed call is simply repeated.
+    """
+    spark, root = src.film.sparkSession, targets.staging_root
+    staged = write_version(film_states(src), f"{root}/films", "run")
+    now = spark.read.schema(STATE_DDL).parquet(f"{root}/films/run={staged}")
+    saved = read_versions(spark, targets.snapshot_root, STATE_DDL, "snapshot")
+    last = saved.agg(F.max("snapshot")).first()[0]
+    version = write_version(changed_films(saved.where(F.col("snapshot") == last), now), f"{root}/changes", "run")
+    changes = spark.read.parquet(f"{root}/changes/run={version}")
+    documents = stage_documents(src, changes.where("not gone"), root)
+    removed = changes.where("gone and was_valid").select("id")
+    targets.index.write(accepted(documents), removed)
+    targets.quarantine.write(rejects(documents))
+    write_version(now, targets.snapshot_root, "snapshot")
+    writes = accepted(documents).withColumn("action", F.lit("index"))
+    return writes.unionByName(removed.withColumn("action", F.lit("delete")), allowMissingColumns=True).select("id", "action", *DOCUMENT_FIELDS[1:])
+
+
 def written_documents(targets: SyncTargets, result: CycleResult) -> DataFrame:
     """Documents a cycle wrote (empty for an idle cycle)."""
-    if result.segment is None:
-        return targets.index.spark.createDataFrame([], targets.index.segments().drop("segment").schema)
-    return targets.index.segment(result.segment)
+    return targets.index.spark.createDataFrame([], DOCUMENT_DDL) if result.written is None else result.written
 
 
 # ---------------------------------------------------------------------------------------------

@@ -1,56 +1,86 @@
-"""The document index: segments of documents, the newest segment per id is current.
+"""The document index, bucketed by a hash of the id.
 
-An upsert appends a segment (new ids inserted, existing ids replaced whole, others
-kept); replaying the same documents changes nothing.  ``replace`` writes a segment that
-holds the whole index: readers start at the newest such segment and skip all earlier ones,
-so documents it lacks are gone.  ``compact`` does that with the current documents, for
-example after many incremental segments.  Replacing expects no other writer meanwhile.
+Each bucket lies whole in the newest segment that touched it, and a manifest names that segment for every bucket.  A
+read is therefore a plain scan, without a shuffle.  A write reads only the buckets its ids fall into, replaces or
+removes those documents, and writes these buckets as a new segment; all others stay where they are.
+
+The manifest is written last, so a failed write changes nothing for readers, and repeating a write gives the same
+documents.  Earlier segments and manifests stay readable.  The index expects one writer at a time.
 """
 
 from __future__ import annotations
 
-import re
-
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from reelsync.operators.nesting import DOCUMENT_DDL, DOCUMENT_FIELDS
 from reelsync.sinks.store import new_version, read_versions, write_version
 
-SEGMENT = "segment"
-WHOLE = "-whole"  # ends the names of segments that hold the whole index
+# Buckets of a new index: choose them so that a bucket is a few hundred MB.
+BUCKETS = 16
 
 
 class DocumentIndex:
-    """Documents keyed by ``id`` in append-only segments under ``root``."""
+    """Documents keyed by ``id`` under ``root``; ``buckets`` counts when the whole index is written."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = BUCKETS):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.buckets = buckets
 
-    def upsert(self, docs: DataFrame, segment: str | None = None) -> str:
-        """Append ``docs`` (ten document fields) as a new segment; returns its name."""
-        return write_version(docs.select(*DOCUMENT_FIELDS), self.root, SEGMENT, segment)
+    def segments(self) -> list[str | None]:
+        """The segment that holds each bucket; None for a bucket without documents."""
+        manifests = read_versions(self.spark, f"{self.root}/manifest", "segments array<string>", "version")
+        newest = manifests.orderBy(F.col("version").desc()).first()
+        return newest["segments"] if newest else []
 
-    def replace(self, docs: DataFrame) -> str:
-        """Make ``docs`` the whole index; returns the new segment's name."""
-        return self.upsert(docs, new_version() + WHOLE)
+    def _read(self, segments: list[str | None], buckets) -> DataFrame:
+        paths = [f"{self.root}/segment={segments[b]}/bucket={b}" for b in buckets if segments[b]]
+        if not paths:
+            return self.spark.createDataFrame([], DOCUMENT_DDL)
+        return self.spark.read.schema(DOCUMENT_DDL).parquet(*paths)
 
-    def segments(self) -> DataFrame:
-        """Documents of the newest whole segment and of all later ones, with the segment's name."""
-        found = read_versions(self.spark, self.root, DOCUMENT_DDL, SEGMENT)
-        names = {re.search(f"{SEGMENT}=([^/]+)", path)[1] for path in found.inputFiles()}
-        whole = max((name for name in names if name.endswith(WHOLE)), default=None)
-        return found if whole is None else found.where(F.col(SEGMENT) >= whole)
+    def current(self) -> DataFrame:
+        """Every document, once."""
+        segments = self.segments()
+        return self._read(segments, range(len(segments)))
 
-    def segment(self, name: str) -> DataFrame:
-        return self.segments().where(F.col(SEGMENT) == name).select(*DOCUMENT_FIELDS)
+    def write(self, docs: DataFrame, removed: DataFrame | None = None) -> str:
+        """Insert or replace ``docs`` and remove the documents of ``removed(id)``; returns the segment's name.
 
-    def current(self) -> DataFrame:
-        """One row per id: its document from the newest segment holding it."""
-        latest = (self.segments().groupBy("id")
-                  .agg(F.max_by(F.struct(*DOCUMENT_FIELDS), F.col(SEGMENT)).alias("doc")))
-        return latest.select("doc.*")
+        An id in both is written.
+        """
+        held = self.segments()
+        if not held:
+            return self.replace(docs)
+        ids = docs.select("id") if removed is None else docs.select("id").unionByName(removed.select("id"))
+        touched = sorted(row[0] for row in ids.select(_bucket(len(held))).distinct().collect())
+        kept = self._read(held, touched).join(ids, "id", "left_anti")
+        return self._commit(kept.unionByName(docs.select(*DOCUMENT_FIELDS)), held, touched)
+
+    def upsert(self, docs: DataFrame) -> str:
+        """Insert or replace ``docs`` by id."""
+        return self.write(docs)
+
+    def replace(self, docs: DataFrame) -> str:
+        """Make ``docs`` the whole index; returns the new segment's name."""
+        return self._commit(docs.select(*DOCUMENT_FIELDS), [None] * self.buckets, range(self.buckets))
 
     def compact(self) -> str:
-        """Write the current documents as one new segment that supersedes all earlier ones."""
+        """Write all buckets to one segment, with the number of buckets this index was opened with."""
         return self.replace(self.current())
+
+    def _commit(self, docs: DataFrame, held: list[str | None], touched) -> str:
+        segment = new_version()
+        folder = f"{self.root}/segment={segment}"
+        dealt = docs.withColumn("bucket", _bucket(len(held))).repartition("bucket")
+        dealt.write.partitionBy("bucket").parquet(folder)
+        written = self.spark.read.schema("id string, bucket int").parquet(folder)
+        filled = {row[0] for row in written.select("bucket").distinct().collect()}
+        segments = [(segment if b in filled else None) if b in touched else held[b] for b in range(len(held))]
+        manifest = self.spark.createDataFrame([(segments,)], "segments array<string>")
+        write_version(manifest.coalesce(1), f"{self.root}/manifest", "version", segment)
+        return segment
+
+
+def _bucket(buckets: int) -> Column:
+    return F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int")

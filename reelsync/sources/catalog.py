@@ -8,7 +8,7 @@ are pushed into Parquet.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
@@ -51,27 +51,12 @@ class FilmSource:
     genre: DataFrame
     credits: DataFrame
     genre_links: DataFrame
-    hot: dict = field(default_factory=dict, compare=False, repr=False)
-
-    def hot_keys(self, bridge: str, key: str) -> list:
-        """Keys holding a large share of a bridge table, found once per source snapshot.
-
-        Computed over the whole bridge, so restricted views of it reuse the same list.
-        """
-        from reelsync.operators.joins import hot_keys
-        if (bridge, key) not in self.hot:
-            self.hot[(bridge, key)] = hot_keys(getattr(self, bridge), key)
-        return self.hot[(bridge, key)]
-
-    def hot_keys_of(self, bridge: str, key: str):
-        """A function returning :meth:`hot_keys`, evaluated only if a join needs it."""
-        return lambda: self.hot_keys(bridge, key)
 
     def of_film(self, film_id: str | None) -> "FilmSource":
         """Keep one film and its bridge rows, by a filter that reaches the table scans."""
         return replace(self, film=self.film.where(F.col("id") == F.lit(film_id)),
                        credits=self.credits.where(F.col("film_work_id") == F.lit(film_id)),
-                       genre_links=self.genre_links.where(F.col("film_work_id") == F.lit(film_id)), hot={})
+                       genre_links=self.genre_links.where(F.col("film_work_id") == F.lit(film_id)))
 
     def restrict(self, film_keys: DataFrame) -> "FilmSource":
         """Keep only films (and their bridge rows) whose id is in ``film_keys(id)``.
@@ -86,7 +71,6 @@ class FilmSource:
             genre=self.genre,
             credits=self.credits.join(bridge_keys, "film_work_id", "left_semi"),
             genre_links=self.genre_links.join(bridge_keys, "film_work_id", "left_semi"),
-            hot=self.hot,
         )
 
 

@@ -6,7 +6,6 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from reelsync.operators.joins import hot_key_join
 from reelsync.session import new_run_folder
 from reelsync.sources.catalog import FilmSource, load_source, read_table
 from reelsync.spec import SYNC_INTERVAL
@@ -91,7 +90,7 @@ def touched_films(changes: DataFrame, src: FilmSource) -> DataFrame:
     for source, bridge, key in (("person", "credits", "person_id"), ("genre", "genre_links", "genre_id")):
         keyed = per_entity.where(F.col("source") == source).select(F.col("entity_id").alias(key), "n", "first")
         links = getattr(src, bridge).select(key, F.col("film_work_id").alias("film_id")).distinct()
-        parts.append(hot_key_join(links, keyed, key, "inner", known_hot=src.hot_keys_of(bridge, key))
+        parts.append(links.join(keyed, key, "inner")
                      .select("film_id", "n", "first"))
     out = parts[0].unionByName(parts[1]).unionByName(parts[2])
     existing = src.film.select(F.col("id").alias("film_id"))

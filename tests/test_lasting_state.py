@@ -69,7 +69,7 @@ def test_a_rebuild_removes_deleted_films(spark, folders, tmp_path):
     gone = targets.index.current().agg(F.min("id")).first()[0]
     sync.full_rebuild(sync.FilmSource(src.film.where(F.col("id") != gone), src.person, src.genre, src.credits, src.genre_links), targets)
     assert targets.index.current().where(F.col("id") == gone).count() == 0
-    assert targets.index.segments().select("segment").distinct().count() == 1
+    assert len(set(targets.index.segments()) - {None}) == 1
 
 
 def test_only_a_json_object_and_nothing_else_parses(spark):

@@ -59,6 +59,7 @@ QUERIES = {
     "text_analysis": search.text_analysis,
     "match_documents": search.match_documents,
     "search_hit_counts": search.search_hit_counts,
+    "phrase_search": search.phrase_search,
     "participant_search": search.participant_search,
     "name_search_index": search.name_search_index,
     "popular_searches": search.popular_searches,
