@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh32_intdigest
 
-from reelsync.llm.text import utf8
+from reelsync.llm.text import each_utf8, give_back, utf8
 
 DIMENSIONS = 1 << 18
 RUNS = regex.compile(r"[\p{L}\p{M}\p{N}]+|[^\p{L}\p{M}\p{N}\s]+")
@@ -97,9 +97,10 @@ def score(text: Column, weights: np.ndarray) -> Column:
 
     def scores(texts: pa.Array) -> pa.Array:
         found = []
-        for data in utf8(texts):
+        for data in each_utf8(texts):
             own = features(data, scores.known)
             found.append(float(shared[own].sum(dtype=np.float64)) * max(1, len(own)) ** -0.5 + float(shared[-1]))
+        give_back()
         return pa.array(1 / (1 + np.exp(-np.array(found, np.float64))), pa.float64())
 
     scores.known = _Runs()

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from reelsync.llm.text import utf8
+from reelsync.llm.text import each_utf8, give_back
 from reelsync.session import shared_root
 
 BITS = 64
@@ -58,7 +58,9 @@ def fingerprints(text: Column, shingle: int) -> Column:
     """The fingerprint of each text in a column."""
 
     def of(texts: pa.Array) -> pa.Array:
-        return pa.array([fingerprint(x, shingle) for x in utf8(texts)], pa.int64())
+        found = pa.array([fingerprint(x, shingle) for x in each_utf8(texts)], pa.int64())
+        give_back()
+        return found
 
     return F.arrow_udf(of, "long")(text)
 

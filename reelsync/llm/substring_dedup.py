@@ -30,7 +30,7 @@ from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, Stru
 from zstandard import ZstdCompressor, ZstdDecompressor
 
 from reelsync.llm.membership import key_filter, may_hold
-from reelsync.llm.text import utf8
+from reelsync.llm.text import each_utf8, give_back
 from reelsync.llm.windows import slices, window_hashes, word_hashes
 from reelsync.session import shared_root
 
@@ -103,6 +103,8 @@ def repeated_cells(docs: DataFrame, text_column: str, width: int, cell_bits: int
                     held = []
         if held:
             yield from out()
+        held = []
+        give_back()
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Sums, up to two, of the sketches' parts; each part meets in one task, sorted."""
@@ -203,6 +205,8 @@ def covered_windows(docs: DataFrame, id_column: str, text_column: str, width: in
                     held, windows = [], 0
         if windows:
             yield from pack(*gathered(held))
+        held = []
+        give_back()
 
     def gathered(held: list[tuple]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
         ids, hashes, places = zip(*held, strict=True)
@@ -229,6 +233,8 @@ def covered_windows(docs: DataFrame, id_column: str, text_column: str, width: in
                     held, current = [], number
                 held.append((blocks.column(3).slice(i, 1).flatten(), np.cumsum(_from_planes(hashes), dtype=np.uint64), _from_planes(places)))
         yield from out()
+        held = []
+        give_back()
 
     keyed = docs.select(docs[id_column].alias("id"), docs[text_column].alias("text"), _text_key(docs[text_column]).alias("key"))
     return keyed.mapInArrow(repeated, packed).repartition("range").sortWithinPartitions("range").mapInArrow(group, found)
@@ -250,7 +256,7 @@ def cut_repeats(
 
     def cut(texts: pa.Array, covered: pa.Array) -> pa.Array:
         counts, removed, kept = [], [], []
-        for text, starts in zip(utf8(texts), covered, strict=True):
+        for text, starts in zip(each_utf8(texts), covered, strict=True):
             words = text.split()
             if starts.is_valid:
                 gone = _removed(len(words), np.concatenate([np.frombuffer(x, "<i4") for x in starts.as_py()]), width)
@@ -259,8 +265,11 @@ def cut_repeats(
                 n = len(words)
             counts.append(n)
             removed.append(n - len(words))
-            kept.append(b" ".join(words).decode())
-        return pa.StructArray.from_arrays([pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())], ["n_words", "n_removed", "kept_text"])
+            kept.append(b" ".join(words))
+        columns = [pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string())]
+        del kept, words
+        give_back()
+        return pa.StructArray.from_arrays(columns, ["n_words", "n_removed", "kept_text"])
 
     shared_root(docs.sparkSession)
     covered = covered_windows(docs, id_column, text_column, width, cell_bits)

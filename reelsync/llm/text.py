@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+from collections.abc import Iterator
 from string import ascii_lowercase, ascii_uppercase
 
 import pyarrow as pa
@@ -24,3 +26,17 @@ def utf8(column: pa.Array) -> list[bytes]:
     `bytes.split()` cuts them at exactly the ASCII white space 0x09-0x0D and 0x20.
     """
     return [text or b"" for text in column.cast(pa.binary()).to_pylist()]
+
+
+def each_utf8(column: pa.Array, together: int = 256) -> Iterator[bytes]:
+    """The same texts one after another, with few of them in memory beside the column."""
+    for start in range(0, len(column), together):
+        yield from utf8(column.slice(start, together))
+
+
+def give_back() -> None:
+    """Return freed memory to the system: a worker that waits for its next task would keep it otherwise."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only where the C library has it
+    if trim:
+        trim(0)
