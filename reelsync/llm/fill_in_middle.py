@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reelsync.llm.text import utf8
+from reelsync.llm.text import each_utf8, give_back
 
 PREFIX, SUFFIX, MIDDLE = b"<P>", b"<S>", b"<M>"
 MARK = 3
@@ -94,11 +94,13 @@ def rearrange(text: Column, key: Column, seed: int = 1, rates: Rates = Rates())
     """A struct of n (code points), form (plain, psm or spm), prefix_chars, middle_chars (null if plain) and output."""
 
     def of(texts: pa.Array, keys: pa.Array) -> pa.Array:
-        rows = (rearrange_one(x, own or "", seed, rates) for x, own in zip(utf8(texts), keys.to_pylist(), strict=True))
+        rows = (rearrange_one(x, own or "", seed, rates) for x, own in zip(each_utf8(texts), keys.to_pylist(), strict=True))
         n, form, before, middle, output = zip(*rows, strict=True) if len(texts) else [()] * 5
         kinds = (pa.int64(), pa.string(), pa.int64(), pa.int64())
         columns = [pa.array(x, kind) for x, kind in zip((n, form, before, middle), kinds, strict=True)]
         columns.append(pa.array(output, pa.binary()).cast(pa.string()))
+        del output
+        give_back()
         return pa.StructArray.from_arrays(columns, [field.split()[0] for field in FIELDS.split(", ")])
 
     return F.arrow_udf(of, FIELDS)(text, key.cast("string"))
@@ -108,7 +110,9 @@ def restore(output: Column, form: Column) -> Column:
     """The texts that `rearrange` had been given."""
 
     def of(outputs: pa.Array, forms: pa.Array) -> pa.Array:
-        texts = [restore_one(x, own) for x, own in zip(utf8(outputs), forms.to_pylist(), strict=True)]
-        return pa.array(texts, pa.binary()).cast(pa.string())
+        texts = (restore_one(x, own) for x, own in zip(each_utf8(outputs), forms.to_pylist(), strict=True))
+        found = pa.array(texts, pa.binary(), size=len(outputs)).cast(pa.string())
+        give_back()
+        return found
 
     return F.arrow_udf(of, "string")(output, form)
