@@ -40,6 +40,8 @@ PARTS = 256
 SKETCHED, GATHERED = 1 << 21, 1 << 19
 #: Windows, by the sketch's count, in a range of hashes that is grouped at once.
 RANGE = 1 << 20
+#: The least number of ranges, as a power of two.
+RANGE_BITS = 12
 ROWS = (np.uint64(0xD6E8FEB86659FD93), np.uint64(0xA0761D6478BD642F))
 #: Bits for a window's start, enough for any text that fits a row, and for the document's key; the rest is more of its hash.
 START_BITS, KEY_BITS = 30, 17
@@ -145,7 +147,7 @@ def covered_windows(docs: DataFrame, id_column: str, text_column: str, width: in
     """The windows that also start in a document with a smaller identifier: id, key, starts (4 bytes each), in several rows a document."""
     bits, total = repeated_cells(docs, text_column, width, cell_bits)
     sketch = docs.sparkSession.sparkContext.broadcast(bits)
-    range_bits = np.uint64(max(1, (total // RANGE).bit_length()))
+    range_bits = np.uint64(max(RANGE_BITS, (total // RANGE).bit_length()))
     id_type = docs.schema[id_column].dataType
     packed = StructType([
         StructField("range", LongType()), StructField("hashes", BinaryType()), StructField("places", BinaryType()), StructField("ids", ArrayType(id_type)),
