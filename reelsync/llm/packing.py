@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, StructType
 
 from reelsync.llm.numbering import number_within
-from reelsync.llm.text import utf8
+from reelsync.llm.text import each_utf8, give_back
 from reelsync.llm.token_ids import word_ids
 
 
@@ -115,7 +115,7 @@ def token_pieces(
         known = word_ids(tokenizer_path)
         for batch in batches:
             rows, pieces, starts, lengths, sums, parts = [], [], [], [], [], []
-            for row, text in enumerate(utf8(batch.column(1))):
+            for row, text in enumerate(each_utf8(batch.column(1))):
                 ids = known.of(text) + end
                 for piece, at in enumerate(range(0, len(ids), step)):
                     part = ids[at : at + step]
@@ -128,6 +128,7 @@ def token_pieces(
                         parts.append(part)
             columns = [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(pieces, pa.int32()), *(pa.array(x, pa.int64()) for x in (starts, lengths, sums))]
             yield pa.RecordBatch.from_arrays([*columns, *[pa.array(parts, pa.binary())] * with_ids], [field.name for field in fields])
+            give_back()
 
     return docs.select(docs[id_column].alias("id"), docs[text_column].alias("text")).mapInArrow(cut, StructType(fields))
 
