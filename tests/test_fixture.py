@@ -163,3 +163,12 @@ def test_empty_tables_give_no_documents(spark):
     assert sync.initial_load_job(spark, folder).count() == 0
     marks = {r["source"]: r["watermark"] for r in catalogue.source_watermarks(spark, folder).collect()}
     assert marks == {"filmwork": None, "person": None, "genre": None}
+
+
+def test_films_without_change_times_are_not_loaded(spark):
+    """A first load finds no film, saves the other watermarks, and the next cycle is idle."""
+    src = load_source(spark, write_catalogue(spark, films=[(*film[:-1], None) for film in FILMS]))
+    targets = SyncTargets.fresh(spark, "test_no_change_times")
+    result = sync.sync_cycle(src, targets, {"person": ts(2021, 6, 1), "genre": ts(2021, 6, 1)})
+    assert (result.kind, result.idle, sync.written_documents(targets, result).count()) == ("initial", False, 0)
+    assert sync.sync_cycle(src, targets).idle
