@@ -8,7 +8,10 @@ Pages whose markup names its parts teach the network: text inside article or mai
 footer, aside, forms and the like is not, and other blocks teach nothing. In training some tag names are hidden, and
 parts like those are also put inside the main text, so the network also learns from words and neighbours and can label pages with plain markup. It is trained on
 different pages that name their main text, at most `max_pages`, and as many that name other parts: those with the smallest hashes
-of their html. Every page is labelled. Scripts, styles and comments never count as text.
+of their html. Pages above `MAX_LESSON` bytes or tag names teach nothing. Every page is labelled. Scripts, styles and comments never count as text.
+
+Very long pages: pages are read together by bytes and labelled together by blocks, so a long one doesn't stretch
+others to its length. A page takes about two kilobytes of memory for each of its blocks, however deep its tags are nested.
 
 Nulls, ties and odd rows: a null page is an empty one, and a page without main text gives an empty text. Unclosed and
 stray tags are taken as browsers do in simple cases. If no page names its main text, all blocks are main text. An empty table gives
@@ -17,9 +20,11 @@ an empty result, and further columns may have any name.
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass, field
 from functools import lru_cache
 from html.parser import HTMLParser
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +33,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh32_intdigest
 
-from reelsync.llm.text import utf8
+from reelsync.llm.text import give_back, utf8
+from reelsync.llm.windows import slices
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 SILENT = set("script style template noscript svg iframe object textarea select option title".split())
@@ -41,6 +47,10 @@ OTHER_PARTS = set(
 INSET_PARTS = sorted(OTHER_PARTS)
 PATHS, WORDS, PATH_VECTOR, WORD_VECTOR, HIDDEN = 1 << 12, 1 << 12, 80, 12, 16
 INPUTS = PATH_VECTOR + WORD_VECTOR + 3
+#: Pages labelled together, and the blocks that they may have once all are as long as the longest.
+TOGETHER, PADDED = 64, 1 << 14
+#: The most bytes of a page that teaches, and the most names on the tag paths of all its blocks.
+MAX_LESSON = 1 << 18
 CLASS_WORDS = regex.compile(r"[a-z]+").findall
 
 
@@ -51,6 +61,7 @@ class Block:
     path: tuple[str, ...]
     text: str
     linked: int = 0
+    place: np.ndarray | None = None  # the sum of the path's vectors, in place of the path
 
     @property
     def lesson(self) -> int:
@@ -61,38 +72,58 @@ class Block:
 
 
 class _Blocks(HTMLParser):
-    def __init__(self) -> None:
+    """Cuts a page. With `vectors`, a row for each hashed name, blocks have the sum of their path's vectors and no path."""
+
+    def __init__(self, vectors: np.ndarray | None = None) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, tuple[str, ...]]] = []
+        self.vectors = vectors
+        self.open: list[tuple[str, tuple[str, ...], np.ndarray | None]] = []
+        self.within: Counter[str] = Counter()  # how many of each tag are open
+        self.silent = self.named = 0  # open tags without text of the page, and names on the paths of all blocks
         self.blocks: list[Block] = []
         self.parts: list[str] = []
         self.linked = 0
 
     def cut(self) -> None:
         if self.parts and (text := " ".join("".join(self.parts).split())):
-            path = [name for tag, names in self.open if tag not in INLINE for name in (tag, *names)]
-            self.blocks.append(Block(tuple(path), text, self.linked))
+            if self.vectors is not None:
+                self.blocks.append(Block((), text, self.linked, self.open[-1][2] if self.open else np.zeros(self.vectors.shape[1])))
+            elif self.named <= MAX_LESSON:
+                path = tuple(chain.from_iterable(names for _, names, _ in self.open))
+                self.named += len(path)
+                self.blocks.append(Block(path, text, self.linked))
         self.parts, self.linked = [], 0
 
+    def enter(self, tag: str, named: str) -> None:
+        """Open `tag`; inline tags add nothing to the path."""
+        names = () if tag in INLINE else (tag, *CLASS_WORDS(named.lower()))
+        place = None
+        if self.vectors is not None:
+            place = self.open[-1][2] if self.open else np.zeros(self.vectors.shape[1])
+            for name in names:
+                place = place + self.vectors[_place(name)]
+        self.open.append((tag, names, place))
+        self.within[tag] += 1
+        self.silent += tag in SILENT
+
     def leave(self, tag: str) -> None:
         """Close the innermost `tag` and what is open inside it."""
-        for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] == tag:
-                del self.open[i:]
-                return
+        closed = None if self.within[tag] else tag
+        while closed != tag:
+            closed = self.open.pop()[0]
+            self.within[closed] -= 1
+            self.silent -= closed in SILENT
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
             self.parts.append(" ")
         if tag not in INLINE:
             self.cut()
-            if any(name == "p" for name, _ in self.open):
-                self.leave("p")
-            if tag == "li" and any(name == "li" for name, _ in self.open[-2:]):
+            self.leave("p")
+            if tag == "li" and any(name == "li" for name, *_ in self.open[-2:]):
                 self.leave("li")
         if tag not in VOID:
-            named = " ".join(value or "" for key, value in attrs if key in ("class", "id", "role"))
-            self.open.append((tag, tuple(CLASS_WORDS(named.lower()))))
+            self.enter(tag, " ".join(value or "" for key, value in attrs if key in ("class", "id", "role")))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -105,18 +136,21 @@ class _Blocks(HTMLParser):
         self.leave(tag)
 
     def handle_data(self, data: str) -> None:
-        if not any(tag in SILENT for tag, _ in self.open):
+        if not self.silent:
             self.parts.append(data)
-            self.linked += len(data) * any(tag == "a" for tag, _ in self.open)
+            self.linked += len(data) * (self.within["a"] > 0)
 
 
-def page_blocks(html: str) -> list[Block]:
-    """The blocks of a page, in order."""
-    parser = _Blocks()
+def page_blocks(html: str, vectors: np.ndarray | None = None) -> list[Block]:
+    """The blocks of a page, in order, with their paths or, given a vector for each hashed name, the sums of these.
+
+    Paths serve only to learn from: a page with more than `MAX_LESSON` names on them has no blocks then.
+    """
+    parser = _Blocks(vectors)
     parser.feed(html)
     parser.close()
     parser.cut()
-    return parser.blocks
+    return parser.blocks if parser.named <= MAX_LESSON else []
 
 
 @lru_cache(maxsize=100_000)
@@ -164,10 +198,23 @@ class Labeller:
 
     def describe(self, blocks: list[Block], hide: np.random.Generator | None = None) -> np.ndarray:
         """A row for each block; in training, `hide` leaves out some names of each path."""
-        paths = [[_place(name) for name in block.path if hide is None or hide.random() > 0.05] for block in blocks]
+        if all(block.place is not None for block in blocks):
+            sums = np.array([block.place for block in blocks])
+        else:
+            paths = [[_place(name) for name in block.path if hide is None or hide.random() > 0.05] for block in blocks]
+            sums = _means(paths, self.paths) * [[len(x)] for x in paths]
         words = [[xxh32_intdigest(word) % WORDS for word in block.text.lower().split()] for block in blocks]
         plain = [[np.log1p(len(b.text)) / 5, b.linked / len(b.text), b.text[-1] in ".!?…。"] for b in blocks]
-        return np.hstack([_means(paths, self.paths) * [[len(x) / 3] for x in paths], _means(words, self.words), np.array(plain, float)])
+        return np.hstack([sums / 3, _means(words, self.words), np.array(plain, float)])
+
+    def advance(self, way: str, rows: np.ndarray, hidden: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray, tuple]:
+        """The next hidden and inner states of all pages, and what the gradient needs."""
+        seen = np.hstack([rows, hidden, np.ones((len(rows), 1))])
+        gates = seen @ self.weights[way]
+        enter, keep, show = np.split(1 / (1 + np.exp(-gates[:, : 3 * HIDDEN])), 3, axis=1)
+        new = np.tanh(gates[:, 3 * HIDDEN :])
+        state = keep * before + enter * new
+        return show * np.tanh(state), state, (seen, enter, keep, show, new, before, state)
 
     def read(self, way: str, rows: np.ndarray) -> tuple[np.ndarray, list]:
         """Hidden states (steps, pages, HIDDEN) for rows (steps, pages, size), and what the gradient needs."""
@@ -175,14 +222,9 @@ class Labeller:
         hidden = state = np.zeros((pages, HIDDEN))
         states, trace = np.zeros((steps, pages, HIDDEN)), []
         for step in range(steps):
-            seen = np.hstack([rows[step], hidden, np.ones((pages, 1))])
-            gates = seen @ self.weights[way]
-            let = 1 / (1 + np.exp(-gates[:, : 3 * HIDDEN]))
-            enter, keep, show = np.split(let, 3, axis=1)
-            new, before = np.tanh(gates[:, 3 * HIDDEN :]), state
-            state = keep * before + enter * new
-            hidden = states[step] = show * np.tanh(state)
-            trace.append((seen, enter, keep, show, new, before, state))
+            hidden, state, needed = self.advance(way, rows[step], hidden, state)
+            states[step] = hidden
+            trace.append(needed)
         return states, trace
 
     def learn(self, way: str, trace: list, slopes: np.ndarray) -> np.ndarray:
@@ -212,6 +254,22 @@ class Labeller:
         seen = np.concatenate([ahead, back[turned, column], rows, np.ones((*rows.shape[:2], 1))], axis=2)
         return 1 / (1 + np.exp(-(seen @ self.weights["out"]))), (seen, trace, back_trace, turned, column)
 
+    def judge(self, pages: list[np.ndarray]) -> list[np.ndarray]:
+        """The same chances, page by page, with nothing kept to learn from."""
+        lengths, column = np.array([len(rows) for rows in pages]), np.arange(len(pages))
+        rows = np.zeros((lengths.max(), len(pages), INPUTS))
+        for i, own in enumerate(pages):
+            rows[: len(own), i] = own
+        ahead, back, plain, base = np.split(self.weights["out"], [HIDDEN, 2 * HIDDEN, -1])
+        scores = rows @ plain + base
+        for way, weights in (("ahead", ahead), ("back", back)):
+            hidden = state = np.zeros((len(pages), HIDDEN))
+            for step in range(len(rows)):
+                at = np.where(step < lengths, lengths - 1 - step, step) if way == "back" else np.full(len(pages), step)
+                hidden, state, _ = self.advance(way, rows[at, column], hidden, state)
+                scores[at, column] += hidden @ weights
+        return [1 / (1 + np.exp(-scores[:length, i])) for i, length in enumerate(lengths)]
+
     def train(self, pages: list[list[Block]], epochs: int = 16, together: int = 16, rate: float = 0.02) -> None:
         """Adam steps on the cross-entropy of the blocks whose markup says what they are."""
         pages = [blocks for blocks in pages if any(block.lesson >= 0 for block in blocks)]
@@ -240,14 +298,22 @@ class Labeller:
 
     def main_text(self, pages: list[str]) -> list[str]:
         """The main text of each page, its blocks joined by line ends."""
-        blocks = [page_blocks(html) for html in pages]
-        texts = [""] * len(pages)
-        order = sorted((i for i, own in enumerate(blocks) if own), key=lambda i: len(blocks[i]))
-        for at in range(0, len(order), 64):  # pages of similar length together
-            some = order[at : at + 64]
-            chance = self.chances([self.describe(blocks[i]) for i in some])[0] if self.trained else np.ones((len(blocks[some[-1]]), len(some)))
-            for column, i in enumerate(some):
-                texts[i] = "\n".join(block.text for block, x in zip(blocks[i], chance[:, column], strict=False) if x >= 0.5)
+        blocks = [page_blocks(html, self.paths) for html in pages]
+        texts, some = [""] * len(pages), []
+
+        def label() -> None:
+            chances = self.judge([self.describe(blocks[i]) for i in some]) if self.trained else [np.ones(len(blocks[i])) for i in some]
+            for i, chance in zip(some, chances, strict=True):
+                texts[i] = "\n".join(block.text for block, x in zip(blocks[i], chance, strict=True) if x >= 0.5)
+                blocks[i] = []
+
+        for i in sorted((i for i, own in enumerate(blocks) if own), key=lambda i: len(blocks[i])):  # pages of similar length together
+            if some and (len(some) == TOGETHER or (len(some) + 1) * len(blocks[i]) > PADDED):
+                label()
+                some = []
+            some.append(i)
+        if some:
+            label()
         return texts
 
 
@@ -255,7 +321,8 @@ def _lessons(html: Column) -> Column:
     """What the markup of each page teaches: 1 for text that isn't main text, plus 2 for main text."""
 
     def each(pages: pa.Array) -> pa.Array:
-        found = ({block.lesson for block in page_blocks(html.decode())} for html in utf8(pages))
+        batch = pa.RecordBatch.from_arrays([pages], ["html"])
+        found = ({block.lesson for block in page_blocks(html.decode())} for part in slices(batch, 0) for html in utf8(part.column(0)))
         return pa.array([(0 in lessons) + 2 * (1 in lessons) for lessons in found], pa.int32())
 
     return F.arrow_udf(each, "int").asNondeterministic()(html)  # so that Spark removes copies first, and parses one of each
@@ -278,7 +345,7 @@ def _teachers(html: DataFrame, rows: int, kind: int, most: int) -> list[str]:
 
 def fit(pages: DataFrame, max_pages: int = 300, html_column: str = "html") -> Labeller:
     """A labeller that has learnt from at most `max_pages` pages that name their main text, and as many that name other parts."""
-    html, rows = pages.select(pages[html_column].alias("html")).dropna(), pages.count()
+    html, rows = pages.select(pages[html_column].alias("html")).where(F.octet_length("html") <= MAX_LESSON), pages.count()
     labeller = Labeller()
     if main := _teachers(html, rows, 2, max_pages):  # without any, it would learn that nothing is main text
         labeller.train([page_blocks(page) for page in dict.fromkeys(main + _teachers(html, rows, 1, max_pages))])
@@ -290,8 +357,9 @@ def main_text(html: Column, labeller: Labeller) -> Column:
 
     def texts(pages: pa.Array) -> pa.Array:
         found = []
-        for at in range(0, len(pages), 512):
-            found += labeller.main_text([html.decode() for html in utf8(pages.slice(at, 512))])
+        for part in slices(pa.RecordBatch.from_arrays([pages], ["html"]), 0):
+            found += labeller.main_text([html.decode() for html in utf8(part.column(0))])
+        give_back()
         return pa.array(found, pa.string())
 
     return F.arrow_udf(texts, "string")(html)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import html
 import os
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -55,6 +56,30 @@ def test_odd_pages(spark, pages):
     assert pages.limit(0).select(html_text.main_text(F.col("html"), html_text.fit(pages.limit(0)))).count() == 0
 
 
+def test_long_pages():
+    """A long page stays within memory beside short ones, and so does one of unclosed tags. All pages are made up for the test."""
+    labeller, short = html_text.Labeller(trained=True), ["<main><p>short</p></main>"] * 63
+    table = "<table>" + "".join(f"<tr><td>cell {i}</td></tr>" for i in range(10_000)) + "</table>"
+    unclosed = "".join(f"<div>text {i}" for i in range(5_000))
+    alone = labeller.main_text([table]) + labeller.main_text([unclosed])
+    tracemalloc.start()
+    together = labeller.main_text([*short, table, unclosed])
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert together[63:] == alone and most < 200e6
+    assert not html_text.page_blocks(unclosed) and len(html_text.page_blocks(unclosed, labeller.paths)) == 5_000
+
+
+def test_labels_without_padding():
+    """Labelling gives the chances that training sees, and a path's sum describes a block as the path does."""
+    labeller = html_text.Labeller(seed=3)
+    pages = [labeller.describe(html_text.page_blocks(page)) for page in (PAGE, "<p>one", "<div class='a b'><p>one<p>two</div>three")]
+    whole = labeller.chances(pages)[0]
+    for i, chance in enumerate(labeller.judge(pages)):
+        assert chance == pytest.approx(whole[: len(chance), i])
+    assert labeller.describe(html_text.page_blocks(PAGE, labeller.paths)) == pytest.approx(pages[0])
+
+
 def test_pages_to_learn_from(spark, monkeypatch):
     """Copies, and pages whose markup names no parts, take no place among the pages learnt from. All pages are made up for the test."""
     learnt = []
