@@ -93,15 +93,14 @@ def fit(docs: DataFrame, labels: DataFrame, label_column: str, max_rows: int = 6
 
 def score(text: Column, weights: np.ndarray) -> Column:
     """How likely each text has the label 1."""
-    shared = weights.astype(np.float32)
+    shared, known = weights.astype(np.float32), _Runs()  # no attribute of the function: such a cycle would outlive its task
 
     def scores(texts: pa.Array) -> pa.Array:
         found = []
         for data in each_utf8(texts):
-            own = features(data, scores.known)
+            own = features(data, known)
             found.append(float(shared[own].sum(dtype=np.float64)) * max(1, len(own)) ** -0.5 + float(shared[-1]))
         give_back()
         return pa.array(1 / (1 + np.exp(-np.array(found, np.float64))), pa.float64())
 
-    scores.known = _Runs()
     return F.arrow_udf(scores, "double")(text)
