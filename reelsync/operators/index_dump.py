@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from reelsync.functions.documents import decoded_fields, schema_problems, with_parsed_body
 from reelsync.operators.nesting import DOCUMENT_FIELDS
@@ -28,6 +28,25 @@ def newest_versions(dump: DataFrame) -> DataFrame:
             .agg(F.max_by("body", "indexed_at").alias("body"), F.max("indexed_at").alias("indexed_at")))
 
 
+def versions_at(dump: DataFrame, moment: Column) -> DataFrame:
+    """``doc_id, indexed_at, body`` that the index held at ``moment``, and ``latest``, the body it holds now.
+
+    The first two are NULL for an id that was added later.
+    """
+    then = F.when(F.col("indexed_at") <= moment, F.col("indexed_at"))
+    return dump.groupBy("doc_id").agg(F.max(then).alias("held_at"), F.max_by("body", then).alias("held"),
+                                      F.max_by("body", "indexed_at").alias("latest")).select(
+        "doc_id", F.col("held_at").alias("indexed_at"), F.col("held").alias("body"), "latest")
+
+
+def rollback_writes(versions: DataFrame) -> DataFrame:
+    """The writes that take the index back to what ``versions_at`` found: ``doc_id, action, indexed_at, body``."""
+    added = F.col("indexed_at").isNull()
+    action = F.when(added, F.lit("delete")).otherwise(F.lit("index"))
+    return (versions.where(added | ~F.col("body").eqNullSafe(F.col("latest")))
+            .select("doc_id", action.alias("action"), "indexed_at", "body"))
+
+
 def current_documents(dump: DataFrame) -> DataFrame:
     """The documents the index holds now: newest version per id, decoded."""
     return with_parsed_body(newest_versions(dump)).select("doc_id", "indexed_at", *decoded_fields())

@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as _dt
 
+from pyspark.sql import DataFrame, SparkSession, functions as F
+
+from reelsync.functions.timefmt import ts_literal
 from reelsync.operators import index_dump
 from reelsync.operators.nesting import DOCUMENT_FIELDS
 from reelsync.operators.validation import accepted, rejects
 from reelsync.plans import sync
 from reelsync.plans.catalogue import valid_documents
 from reelsync.session import new_run_folder
+from reelsync.sinks.store import write_version
 from reelsync.sources.catalog import load_source, read_table
 
+# Example moment to go back to.
+DEFAULT_ROLLBACK_TO = _dt.datetime(2021, 7, 5, tzinfo=_dt.timezone.utc)
+
 
 def _dump(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "movie_docs")
@@ -59,6 +66,22 @@ def index_repair(spark: SparkSession, root: str) -> DataFrame:
     return writes
 
 
+def index_rollback(spark: SparkSession, root: str, moment: _dt.datetime = DEFAULT_ROLLBACK_TO) -> DataFrame:
+    """What must be written to the index so that it holds again what it held at ``moment``.
+
+    Writes those rows, the restored index and the sync state saved last by then to a new run folder.
+    State keys saved only later are left out.
+    """
+    run, then = new_run_folder(spark, "index_rollback"), ts_literal(moment)
+    index_dump.versions_at(_dump(spark, root), then).write.parquet(f"{run}/versions")
+    versions = spark.read.parquet(f"{run}/versions")
+    write_version(versions.where("indexed_at IS NOT NULL").drop("latest"), f"{run}/index", "version")
+    saved = read_table(spark, root, "sync_checkpoints").where(F.col("saved_at") <= then)
+    state = saved.groupBy("state_key").agg(F.max_by("state_value", "saved_at").alias("state_value"), F.max("saved_at").alias("saved_at"))
+    write_version(state, f"{run}/state", "version")
+    return index_dump.rollback_writes(versions)
+
+
 def merged_index(spark: SparkSession, root: str) -> DataFrame:
     """Current index merged with one sync cycle's documents, written as a new document table."""
     new_docs = sync.sync_cycle_job(spark, root)
@@ -84,7 +107,6 @@ def index_lag(spark: SparkSession, root: str) -> DataFrame:
     ``id, modified, indexed_at, behind, lag_seconds``: ``behind`` when the film changed after
     its newest indexed version was written; ``lag_seconds`` is that gap (0 when not behind).
     """
-    from pyspark.sql import functions as F
     newest = index_dump.newest_versions(_dump(spark, root)).select(F.col("doc_id").alias("id"), "indexed_at")
     film = read_table(spark, root, "filmwork").select("id", "modified")
     behind = F.coalesce(F.col("modified") > F.col("indexed_at"), F.lit(False))

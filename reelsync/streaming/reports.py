@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from reelsync.session import new_run_folder
 from reelsync.sources.catalog import FilmSource, load_source, read_table
@@ -123,3 +123,47 @@ def late_changes(spark: SparkSession, root: str, interval: _dt.timedelta = SYNC_
     delay = F.floor((F.unix_micros("committed") - F.unix_micros("modified")) / F.lit(1_000_000)).cast("long")
     return feed.where(late).select("change_id", "source", "entity_id", "modified", "committed",
                                    delay.alias("delay_seconds"))
+
+
+def replayed_changes(feed: DataFrame, interval: _dt.timedelta = SYNC_INTERVAL) -> DataFrame:
+    """Each logged change with the sync cycle that it belongs to and its source's watermark before that cycle.
+
+    ``source, entity_id, modified, cycle, watermark``.  The running watermark is taken over one row
+    for each source and cycle, so it grows with time and not with the number of changes.
+    """
+    cycle = interval_end(F.col("committed"), int(interval.total_seconds()))
+    changes = feed.dropDuplicates(["change_id"]).select("source", "entity_id", "modified", cycle.alias("cycle"))
+    earlier = Window.partitionBy("source").orderBy("cycle").rowsBetween(Window.unboundedPreceding, -1)
+    cycles = changes.groupBy("source", "cycle").agg(F.max("modified").alias("newest"))
+    return changes.join(cycles.select("source", "cycle", F.max("newest").over(earlier).alias("watermark")), ["source", "cycle"])
+
+
+def stale_films(changes: DataFrame, src: FilmSource) -> DataFrame:
+    """Films left stale by changes at or below the watermark: ``film_id, stale_since, missed, lookback_seconds``.
+
+    A later change that a cycle does see rebuilds the whole document, which mends what was missed before.  So each
+    changed row is first reduced to its last seen cycle and the missed changes after it, and only these
+    are spread over the films it touches.
+    """
+    missed = F.coalesce(F.col("modified") <= F.col("watermark"), F.lit(False))
+    behind = F.floor((F.unix_micros("watermark") - F.unix_micros("modified")) / F.lit(1_000_000)).cast("long")
+    cycles = (changes.groupBy("source", "entity_id", "cycle")
+              .agg(F.count_if(missed).alias("missed"), F.max(F.when(missed, behind)).alias("behind"), F.bool_or(~missed).alias("seen")))
+    seen = F.max(F.when(F.col("seen"), F.col("cycle")))
+    row = Window.partitionBy("source", "entity_id")
+    open_ = F.col("last_seen").isNull() | (F.col("cycle") > F.col("last_seen"))
+    # The last seen cycle stays as a row of its own: it may mend what other changes of the same film missed.
+    left = cycles.withColumn("last_seen", seen.over(row)).where(open_ | (F.col("cycle") == F.col("last_seen")))
+    links = [src.film.select(F.lit("filmwork").alias("source"), F.col("id").alias("entity_id"), F.col("id").alias("film_id"))]
+    for source, bridge, key in (("person", src.credits, "person_id"), ("genre", src.genre_links, "genre_id")):
+        links.append(bridge.select(F.lit(source).alias("source"), F.col(key).alias("entity_id"), F.col("film_work_id").alias("film_id")))
+    touched = [left.join(part.distinct(), ["source", "entity_id"]) for part in links]
+    films = touched[0].unionByName(touched[1]).unionByName(touched[2]).join(src.film.select(F.col("id").alias("film_id")), "film_id", "left_semi")
+    return (films.withColumn("last_seen", F.max("last_seen").over(Window.partitionBy("film_id"))).where(open_)
+            .groupBy("film_id").agg(F.min("cycle").alias("stale_since"), F.sum("missed").alias("missed"),
+                                    F.max("behind").alias("lookback_seconds")))
+
+
+def missed_film_updates(spark: SparkSession, root: str) -> DataFrame:
+    """Films whose documents the scheduled sync leaves stale, because changes reached the feed behind its watermark."""
+    return stale_films(replayed_changes(read_table(spark, root, FEED_TABLE)), load_source(spark, root))

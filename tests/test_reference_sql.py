@@ -66,6 +66,8 @@ QUERIES = {
     "zero_result_searches": search.zero_result_searches,
     "index_version_history": index.index_version_history,
     "index_lag": index.index_lag,
+    "index_rollback": index.index_rollback,
+    "missed_film_updates": reports.missed_film_updates,
     "cycle_report": sync.cycle_report,
     "late_changes": reports.late_changes,
     "change_feed_dedup": reports.change_feed_dedup,
