@@ -6,7 +6,8 @@ streaming state keyed by ``change_id`` and no event-time watermark, so a redeliv
 is removed however late it comes and no change is ever dropped for lateness.  That
 state grows with the number of distinct changes; the RocksDB state store provider
 (see ``reelsync.session.RECOMMENDED_CONF``) keeps it on local disk of the executors,
-checkpointed with the query.
+checkpointed with the query.  :func:`unseen_changes` gives the same rows with a state of a few
+bits per change, for streams that run for years.
 
 Micro-batch outputs are written by ``foreachBatch`` as one new folder per batch
 attempt, named ``batch=<batch id>-<version>``.  A batch replayed after a restart
@@ -17,15 +18,22 @@ distinct counts and extremes.
 
 from __future__ import annotations
 
+import zlib
+from collections.abc import Iterator
 from contextlib import contextmanager
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from reelsync.sinks.store import new_version
 from reelsync.sources.catalog import SCHEMAS
 
 FEED_DDL = SCHEMAS["content_changes"]
 BATCH = "batch"
+# Change ids that share one entry of state: 2 to this power.
+BLOCK_BITS = 16
 
 
 def read_feed(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -60,6 +68,32 @@ def deduplicated(feed: DataFrame) -> DataFrame:
     return feed.dropDuplicates(["change_id"])
 
 
+def _first_seen(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The rows of one block of change ids that no earlier row has delivered; the state has a bit for each id."""
+    size = 1 << BLOCK_BITS
+    seen = np.unpackbits(np.frombuffer(zlib.decompress(state.get[0]), np.uint8)) if state.exists else np.zeros(size, np.uint8)
+    for frame in frames:
+        places = frame["change_id"].fillna(0).astype("int64") & (size - 1)  # NULL ids have a block of their own
+        new = (seen[places] == 0) & ~places.duplicated().to_numpy()
+        seen[places] = 1
+        yield frame[new]
+    state.update((zlib.compress(np.packbits(seen).tobytes()),))
+
+
+def unseen_changes(feed: DataFrame) -> DataFrame:
+    """The rows of :func:`deduplicated`, with a compressed bitmap for each block of change ids as state.
+
+    A block takes at most 8 KB, and a few bytes once all its ids have come, so the state of a dense feed hardly grows.
+    Times pass through Python as numbers, which no time zone alters.
+    """
+    times = ("modified", "committed")
+    plain = feed.select("change_id", "source", "entity_id", *[F.unix_micros(name).alias(name) for name in times],
+                        F.shiftright("change_id", BLOCK_BITS).alias("block"))
+    found = plain.groupBy("block").applyInPandasWithState(
+        _first_seen, plain.schema, "seen binary", "append", GroupStateTimeout.NoTimeout)
+    return found.select("change_id", "source", "entity_id", *[F.timestamp_micros(name).alias(name) for name in times])
+
+
 def batch_folder(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/{BATCH}={batch_id:012d}-{new_version()}"
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 import pytest
 
 from reelsync.plans import catalogue, index, reference_sql, search, sync
-from reelsync.streaming import reports, sync as streaming_sync
+from reelsync.streaming import delivery, reports, sync as streaming_sync
 from tests.conftest import duck, duck_rows, same_rows, spark_rows
 
 QUERIES = {
@@ -76,6 +76,7 @@ QUERIES = {
     "changes_per_interval": reports.changes_per_interval,
     "stream_affected_films": reports.stream_affected_films,
     "continuous_sync": streaming_sync.continuous_sync,
+    "stream_index_delivery": delivery.stream_index_delivery,
 }
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from reelsync.plans.sync import SyncTargets
 from reelsync.session import new_run_folder
-from reelsync.streaming.feed import feed_path
+from reelsync.streaming.feed import feed_path, read_feed, run_available, unseen_changes
 from reelsync.streaming.sync import continuous_sync, run_continuous_sync
 from tests.conftest import data_dir
 
@@ -21,3 +21,20 @@ def test_processing_time_trigger_converges(spark):
     assert query.exception() is None
     got, want = targets.index.current(), continuous_sync(spark, root)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_compact_state_gives_the_same_changes(spark):
+    """Redeliveries in the same and in later batches, over several blocks of ids; every row is made up for the test."""
+    run = new_run_folder(spark, "test_unseen")
+    when = "timestamp'2021-10-31 00:30:00.000001+00:00'"
+    ids = [range(0, 70_000), range(60_000, 140_000), [5, 5, -1, -1, 2**62 + 1, 2**62 + 1, 2**62, None, None], [None, -1, 139_999, 140_000]]
+    query = None
+    for number, some in enumerate(ids):
+        rows = spark.createDataFrame([(i,) for i in some], "change_id long")
+        rows.selectExpr("change_id", "'person' source", "'p' entity_id", f"{when} modified", f"{when} committed").write.parquet(f"{run}/feed/part={number}")
+        changes = unseen_changes(read_feed(spark, f"{run}/feed/*"))
+        query = run_available(changes.writeStream.format("parquet").option("path", f"{run}/out"), f"{run}/checkpoint")
+    out = spark.read.parquet(f"{run}/out")
+    assert sorted((row[0] for row in out.select("change_id").collect()), key=lambda i: (i is None, i)) == [-1, *range(140_001), 2**62, 2**62 + 1, None]
+    assert out.where(f"modified = {when} and committed = {when}").count() == out.count()
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 6
