@@ -1,6 +1,6 @@
 """Bulk delivery of index actions, to a folder or to a live search service.
 
-:func:`write_batches` lets Spark write the actions as text files of one batch each, so
+:func:`write_batches` lets Spark write the actions as text files of many batches each, so
 the folder may be in any store the cluster reaches; another process ships them onward.
 
 :func:`deliver` sends batches from the executors (``parallelism`` caps how many tasks
@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, functions as F
 from reelsync.retry import keep_trying
 
 BATCH_SIZE = 100
+# Batches in one file, so that the number of files stays far below that of documents.
+FILE_BATCHES = 1000
 # HTTP statuses of a service that is overloaded or restarting.
 BUSY = (429, 502, 503, 504)
 
@@ -54,12 +56,19 @@ def http_transport(url: str, timeout: float = 30.0):
     return make
 
 
+def write_lines(lines: DataFrame, folder: str, batch_size: int = BATCH_SIZE) -> None:
+    """Write bulk lines to a new ``folder``, in files of whole batches."""
+    lines.select("value").write.option("maxRecordsPerFile", batch_size * FILE_BATCHES).text(folder)
+
+
 def write_batches(lines: DataFrame, folder: str, batch_size: int = BATCH_SIZE) -> DataFrame:
-    """Write bulk lines to a new ``folder``, one file a batch; the report is read back from the files."""
-    lines.select("value").write.option("maxRecordsPerFile", batch_size).text(folder)
+    """Write bulk lines of whole documents to a new ``folder``; the report, a row for each batch, is read back from the files."""
+    write_lines(lines, folder, batch_size)
     written = lines.sparkSession.read.option("lineSep", "\n").text(folder)
-    actions = F.floor(F.count(F.lit(1)) / 2).cast("long")  # an action's metadata and its source
-    return (written.groupBy(F.input_file_name().alias("file")).agg(actions.alias("actions"))
+    held = F.floor(F.count(F.lit(1)) / 2).cast("long")  # an action's metadata and its source
+    files = written.groupBy(F.input_file_name().alias("file")).agg(held.alias("held"))
+    starts = files.select("held", F.explode(F.sequence(F.lit(0).cast("long"), F.col("held") - 1, F.lit(batch_size).cast("long"))).alias("start"))
+    return (starts.select(F.least(F.lit(batch_size).cast("long"), F.col("held") - F.col("start")).alias("actions"))
             .select("actions", F.col("actions").alias("delivered"), F.lit(1).cast("long").alias("attempts")))
 
 

@@ -27,8 +27,6 @@ from reelsync.streaming.feed import (
 from reelsync.streaming.reports import touched_films
 
 WRITES_DDL = f"{DOCUMENT_DDL}, action string"
-# Bulk actions in one file, so that the number of files stays far below that of documents.
-FILE_ACTIONS = 100_000
 
 
 def deleted_films(changes: DataFrame, film: DataFrame) -> DataFrame:
@@ -72,7 +70,7 @@ class Outbox:
         writes.write.parquet(folder)
         staged = self.spark.read.schema(WRITES_DDL).parquet(folder)
         if transport is None:
-            bulk_lines(staged).write.option("maxRecordsPerFile", FILE_ACTIONS).text(f"{self.root}/bulk/{BATCH}={name}")
+            bulk.write_lines(bulk_lines(staged), f"{self.root}/bulk/{BATCH}={name}")
         else:
             bulk.deliver(bulk_lines(staged), transport, **options).write.parquet(f"{self.root}/reports/{BATCH}={name}")
             report = self.spark.read.parquet(f"{self.root}/reports/{BATCH}={name}")

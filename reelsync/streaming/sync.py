@@ -18,7 +18,7 @@ from reelsync.operators.validation import accepted, rejects
 from reelsync.plans.sync import SyncTargets, stage_documents
 from reelsync.session import new_run_folder
 from reelsync.sources.catalog import load_source
-from reelsync.streaming.feed import deduplicated, feed_path, kept, read_feed, run_available
+from reelsync.streaming.feed import feed_path, kept, read_feed, run_available, unseen_changes
 from reelsync.streaming.reports import touched_films
 
 
@@ -43,7 +43,7 @@ def run_continuous_sync(spark: SparkSession, source_root: str, feed_folder: str,
     With ``every`` (for example ``"15 minutes"``) it starts a long-running query with
     that processing-time trigger and returns it running.
     """
-    stream = deduplicated(read_feed(spark, feed_folder, max_files_per_trigger))
+    stream = unseen_changes(read_feed(spark, feed_folder, max_files_per_trigger))
     writer = stream.writeStream.foreachBatch(rebuild_batch(spark, source_root, targets))
     if every:
         return writer.option("checkpointLocation", checkpoint).trigger(processingTime=every).start()

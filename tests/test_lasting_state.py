@@ -37,10 +37,11 @@ def test_a_feed_reads_alike_from_a_file_and_a_folder(spark, folders):
         assert one and one == many
 
 
-def test_each_change_enters_the_deduplication_state_once(spark, folders, tmp_path):
+def test_each_batch_enters_the_deduplication_state_once(spark, folders, tmp_path):
     query = run_continuous_sync(spark, folders, feed.feed_path(folders), sync.SyncTargets.under(spark, str(tmp_path)), f"{tmp_path}/checkpoint")
     added = sum(step["stateOperators"][0]["numRowsUpdated"] for step in query.recentProgress if step["stateOperators"])
-    assert added == read_table(spark, folders, "content_changes").select("change_id").distinct().count()
+    blocks = read_table(spark, folders, "content_changes").select(F.shiftright("change_id", feed.BLOCK_BITS)).distinct()
+    assert added == blocks.count()
 
 
 def test_scheduled_sync_goes_on_from_its_folder(spark, tmp_path):

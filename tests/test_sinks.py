@@ -90,7 +90,7 @@ def test_refused_actions_fail_the_delivery_job(spark):
 def test_batches_are_written_below_a_uri(spark, tmp_path):
     total = bulk.summary(bulk.write_batches(_actions(spark, 250).coalesce(1), f"file://{tmp_path}/out", 100)).first()
     assert (total["batches"], total["actions"], total["failed"]) == (3, 250, 0)
-    assert len(list((tmp_path / "out").glob("part-*"))) == 3
+    assert len(list((tmp_path / "out").glob("part-*"))) == 1
 
 
 def test_bulk_delivery_job_delivers_every_valid_document(spark):
