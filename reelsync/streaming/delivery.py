@@ -56,7 +56,7 @@ class Outbox:
 
     def delivered(self) -> DataFrame:
         """The last action of each film: ``id, action`` and the document, whose fields are NULL for a deletion."""
-        landed = read_landed(self.spark, f"{self.root}/writes", WRITES_DDL).join(self.commits().select(BATCH), BATCH, "left_semi")
+        landed = read_landed(self.spark, f"{self.root}/writes", WRITES_DDL).join(F.broadcast(self.commits().select(BATCH)), BATCH, "left_semi")
         return latest_per_key(one_attempt_per_batch(landed), ["id"]).select("id", "action", *DOCUMENT_FIELDS[1:])
 
     def send(self, writes: DataFrame, batch_id: int, transport=None, **options) -> int:

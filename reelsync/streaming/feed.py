@@ -129,8 +129,11 @@ def run_available(query_writer, checkpoint: str):
 
 
 def one_attempt_per_batch(landed: DataFrame) -> DataFrame:
-    """Rows of the newest attempt of every batch id (a replayed batch is counted once)."""
+    """Rows of the newest attempt of every batch id (a replayed batch is counted once).
+
+    The few batch names are sent to the rows: dealing rows out by batch would put a whole batch into one task.
+    """
     batch_id = F.substring(F.col(BATCH), 1, 12)
     newest = (landed.select(BATCH).distinct().groupBy(batch_id.alias("batch_id"))
               .agg(F.max(BATCH).alias(BATCH)).select(BATCH))
-    return landed.join(newest, BATCH, "left_semi")
+    return landed.join(F.broadcast(newest), BATCH, "left_semi")

@@ -9,6 +9,7 @@ import pytest
 from reelsync.session import new_run_folder
 from reelsync.sources.catalog import SCHEMAS
 from reelsync.streaming.delivery import Outbox, run_index_delivery
+from reelsync.streaming.feed import one_attempt_per_batch
 from tests.fixture import ts, write_catalogue
 
 # Made up for the test: changes of a film, a person, a rejected film and a deleted one, the first delivered twice.
@@ -63,3 +64,15 @@ def test_stop_and_restart(spark, tmp_path):
     lines = [json.loads(line) for line in (tmp_path / "got").read_text(encoding="utf-8").splitlines()]
     assert [line["delete"]["_id"] for line in lines if "delete" in line] == ["f8"]
     assert sorted(line["index"]["_id"] for line in lines if "index" in line) == ["f1", "f2", "f2", "f6"]
+
+
+def test_batches_are_not_read_by_one_task(spark):
+    """The rows of a batch share its name, so they must stay where they are when the newest attempts are picked."""
+    landed = spark.createDataFrame([(i, "000000000000-a") for i in range(10)], "id long, batch string")
+    kept = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = one_attempt_per_batch(landed)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", kept)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
