@@ -49,6 +49,25 @@ def _index():
     return index
 
 
+def count_hits():
+    """Evaluates ``texts(words)``: how many documents hold any and all terms of a search."""
+    index = _index()
+
+    def evaluate(searches, texts):
+        import numpy as np
+        import pyarrow as pa
+
+        sets, starts, docs, _ = index(searches, texts["words"])
+        hits = np.zeros((2, len(sets)), "int64")
+        for number, terms in enumerate(sets[:searches.num_rows]):
+            held = np.zeros(texts.num_rows, "int32")
+            for term in terms:
+                held[docs[starts[term]:starts[term + 1]]] += 1
+            hits[:, number] = np.count_nonzero(held), np.count_nonzero(held == len(terms))
+        return pa.table({"qterms": searches["qterms"], "hits_any": hits[0, :searches.num_rows], "hits_all": hits[1, :searches.num_rows]})
+    return evaluate
+
+
 def best_documents(k: int, average: float, k1: float, b: float):
     """Evaluates ``searches(qterms, idf)`` over ``texts(id, words)``: the best ``k`` documents of each by Okapi BM25."""
     index = _index()

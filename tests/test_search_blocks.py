@@ -49,3 +49,11 @@ def test_only_the_best_leave_a_block(spark):
     asked = spark.createDataFrame([(["night"], [1.0])], "qterms array<string>, idf array<double>")
     found = blocks.in_blocks(asked, texts, blocks.best_documents(5, 1.0, 1.2, 0.75), "qterms array<string>, id string, score double")
     assert sorted(row.id for row in found.collect()) == sorted(map(str, range(500)))[:5]
+
+
+def test_hit_counts(small):
+    docs, asked, texts, log = small
+    held = [set(f"{title} {description or ''}".split()) for _, title, description in docs]
+    sets = {number: set((query or "").split()) for number, kind, query in asked if kind == "text"}
+    want = {(number, len(own), sum(bool(own & doc) for doc in held), sum(bool(own) and own <= doc for doc in held)) for number, own in sets.items()}
+    assert {tuple(row) for row in search.search_hit_counts(log, texts).collect()} == want
