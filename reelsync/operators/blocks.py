@@ -98,3 +98,40 @@ def best_documents(k: int, average: float, k1: float, b: float):
         rows, found, scores = [np.concatenate([np.zeros(0, kind), *part]) for part, kind in ((rows, "int64"), (found, "int64"), (scores, "float64"))]
         return pa.table({"qterms": searches["qterms"].take(pa.array(rows)), "id": texts["id"].take(pa.array(found)), "score": scores})
     return evaluate
+
+
+def find_phrases(fields: tuple[str, ...]):
+    """Evaluates ``searches(qterms, phrase, searches)``: documents holding the terms side by side, and how often in each field."""
+    def evaluate(searches, texts):
+        import numpy as np
+        import pyarrow as pa
+        import pyarrow.compute as pc
+
+        asked = pc.list_flatten(searches["qterms"])
+        known = asked.unique()
+        ends = np.cumsum(pc.list_value_length(searches["qterms"]).to_numpy())
+        phrases = np.split(pc.index_in(asked, value_set=known).to_numpy(), ends[:-1])[:searches.num_rows]
+        placed = []
+        for field in fields:
+            term = pc.fill_null(pc.index_in(pc.list_flatten(texts[field]), value_set=known), -1).to_numpy()
+            doc = np.repeat(np.arange(texts.num_rows), pc.list_value_length(texts[field]).to_numpy())
+            order = np.argsort(term, kind="stable")
+            placed.append((term, doc, order, np.searchsorted(term[order], np.arange(len(known) + 1))))
+        rows, found, hits = [np.zeros(0, "int64")], [np.zeros(0, "int64")], [np.zeros((len(fields), 0), "int64")]
+        for number, phrase in enumerate(phrases):
+            counts = np.zeros((len(fields), texts.num_rows), "int64")
+            for field, (term, doc, order, starts) in enumerate(placed):
+                at = order[starts[phrase[0]]:starts[phrase[0] + 1]]
+                at = at[at + len(phrase) <= len(term)]
+                at = at[doc[at] == doc[at + len(phrase) - 1]]
+                for place, word in enumerate(phrase[1:], 1):
+                    at = at[term[at + place] == word]
+                counts[field] = np.bincount(doc[at], minlength=texts.num_rows)
+            held = np.flatnonzero(counts.any(axis=0))
+            rows.append(np.full(len(held), number))
+            found.append(held)
+            hits.append(counts[:, held])
+        row, hits = pa.array(np.concatenate(rows)), np.concatenate(hits, axis=1)
+        return pa.table({"phrase": searches["phrase"].take(row), "id": texts["id"].take(pa.array(np.concatenate(found))),
+                         "searches": searches["searches"].take(row), **{f"{field}_hits": hits[i] for i, field in enumerate(fields)}})
+    return evaluate

@@ -57,3 +57,11 @@ def test_hit_counts(small):
     sets = {number: set((query or "").split()) for number, kind, query in asked if kind == "text"}
     want = {(number, len(own), sum(bool(own & doc) for doc in held), sum(bool(own) and own <= doc for doc in held)) for number, own in sets.items()}
     assert {tuple(row) for row in search.search_hit_counts(log, texts).collect()} == want
+
+
+def test_phrases(small):
+    docs, asked, texts, log = small
+    phrases = [query.split() for _, kind, query in asked if kind == "text" and query and " " in query]
+    starts = lambda text, phrase: sum(text.split()[i:i + len(phrase)] == phrase for i in range(len(text.split())))
+    want = {(" ".join(p), id_, phrases.count(p), starts(title, p), starts(description or "", p)) for p in phrases for id_, title, description in docs}
+    assert {tuple(row) for row in search.phrase_search(log, texts).collect()} == {row for row in want if row[3] or row[4]}
