@@ -8,6 +8,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from zstandard import ZstdCompressor
@@ -77,3 +78,23 @@ def test_compression_limits():
     for n in (4096, 12288):  # the stretch is the very end of the text, and shorter than a chunk
         assert fits(prose[:n]) and fits(prose[: n + 4000])
         assert not fits(prose[:n] + base64.b64encode(pick.randbytes(3000))) and not fits(prose[:n] + b"buy now " * 500)
+
+
+def test_scoring_gives_up_what_other_tasks_left(spark, small_docs):
+    """One worker first learns token ids, then scores, and at last says what it still keeps."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+    def learnt(texts):
+        from reelsync.llm.token_ids import word_ids
+        for text in texts.to_pylist():
+            word_ids(path).of((text or "").encode())
+        return texts
+
+    def kept(scores):
+        import pyarrow as pa
+        from reelsync.llm.text import KEPT
+        return pa.array([len(KEPT)] * len(scores), pa.int32())
+
+    score = quality_classifier.score(F.arrow_udf(learnt, "string")("text"), np.zeros(quality_classifier.DIMENSIONS + 1))
+    rows = small_docs.coalesce(1).select(F.arrow_udf(kept, "int")(score).alias("kept")).distinct().collect()
+    assert [row["kept"] for row in rows] == [0]
