@@ -78,6 +78,15 @@ def same_document(left: str, right: str, fields=DOCUMENT_FIELDS):
                   [F.col(f"{left}.{f}").eqNullSafe(F.col(f"{right}.{f}")) for f in fields])
 
 
+def content_digest() -> Column:
+    """SHA-256 of a document's content fields: equal for equal documents, and far smaller to shuffle.
+
+    The JSON names every field, NULL ones too.  Adding 0.0 makes -0.0 and 0.0 alike, as they are to ``=``.
+    """
+    fields = [(F.col(name) + F.lit(0.0)).alias(name) if name == "imdb_rating" else F.col(name) for name in CONTENT_FIELDS]
+    return F.unhex(F.sha2(F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}), 256))
+
+
 def reconcile(index_docs: DataFrame, rebuilt: DataFrame) -> DataFrame:
     """``id, status``: missing (source only), orphan (index only), same or stale."""
     left = index_docs.select(F.col("doc_id").alias("id"),
@@ -121,10 +130,9 @@ def merge_documents(current: DataFrame, new_docs: DataFrame) -> DataFrame:
 
 def convergence(merged: DataFrame, rebuilt: DataFrame) -> DataFrame:
     """``id, in_incremental, in_rebuild, agrees`` between an incrementally kept index and a rebuild."""
-    left = merged.select("id", F.struct(*CONTENT_FIELDS).alias("inc"))
-    right = rebuilt.select("id", F.struct(*CONTENT_FIELDS).alias("rb"))
+    left = merged.select("id", content_digest().alias("inc"))
+    right = rebuilt.select("id", content_digest().alias("rb"))
     joined = left.join(right, "id", "full")
-    both = F.col("inc").isNotNull() & F.col("rb").isNotNull()
-    agrees = both & F.coalesce(same_document("inc", "rb", CONTENT_FIELDS), F.lit(False))
+    agrees = F.coalesce(F.col("inc") == F.col("rb"), F.lit(False))
     return joined.select("id", F.col("inc").isNotNull().alias("in_incremental"),
                          F.col("rb").isNotNull().alias("in_rebuild"), agrees.alias("agrees"))
