@@ -72,8 +72,8 @@ def genres_branch(named_links: DataFrame) -> DataFrame:
 
 def nested_film_rows(src: FilmSource) -> DataFrame:
     """Film columns plus ``persons`` and ``genres``, one row per film row."""
-    persons = persons_branch(credited_people(src))
-    genres = genres_branch(linked_genre_names(src))
+    persons = src.of_wanted(persons_branch(credited_people(src)))
+    genres = src.of_wanted(genres_branch(linked_genre_names(src)))
     film = src.film.select("id", "title", "description", "rating", "type", "created", "modified")
     return (film.join(persons, "id", "left").join(genres, "id", "left")
             .select(*film.columns,

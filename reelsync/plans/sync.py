@@ -78,16 +78,16 @@ def stage_documents(src: FilmSource, film_keys: DataFrame | None, staging_root:
     """Build and validate documents of ``film_keys(id)`` (all films when None); write and re-read them.
 
     With ``materialize_keys`` the key set is written first: it is then computed once
-    (not once per table it restricts, which matters when it comes out of fan-out
+    (not once per table it meets, which matters when it comes out of fan-out
     joins) and its measured size lets the planner broadcast it when it is small.
     """
     spark = src.film.sparkSession
     scope = src
     if film_keys is not None and materialize_keys:
         key_version = write_version(film_keys.select("id").distinct(), f"{staging_root}/keys", "run")
-        scope = src.restrict(spark.read.parquet(f"{staging_root}/keys/run={key_version}"))
+        scope = src.only(spark.read.parquet(f"{staging_root}/keys/run={key_version}"))
     elif film_keys is not None:
-        scope = src.restrict(film_keys)
+        scope = src.only(film_keys)
     checked = with_errors(film_documents(scope))
     version = write_version(checked, f"{staging_root}/documents", "run")
     return spark.read.parquet(f"{staging_root}/documents/run={version}")
@@ -316,7 +316,10 @@ def resume_after_failure(spark: SparkSession, root: str) -> DataFrame:
     result = sync_cycle(src, targets)
     if result.affected is None:
         return written_documents(targets, result)
-    return targets.index.current().join(result.affected, "id", "left_semi")
+    # Few indexed documents, if any, are of other films: leaving those out spares a shuffle of all documents.
+    others = targets.index.current().select("id").join(result.affected, "id", "left_anti")
+    version = write_version(others, f"{targets.staging_root}/others", "run")
+    return targets.index.current().join(spark.read.schema("id string").parquet(f"{targets.staging_root}/others/run={version}"), "id", "left_anti")
 
 
 def cycle_report(spark: SparkSession, root: str) -> DataFrame:

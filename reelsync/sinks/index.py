@@ -66,14 +66,14 @@ class DocumentIndex:
         return self._commit(docs.select(*DOCUMENT_FIELDS), [None] * self.buckets, range(self.buckets))
 
     def compact(self) -> str:
-        """Write all buckets to one segment, with the number of buckets this index was opened with."""
-        return self.replace(self.current())
+        """Write all buckets to one segment of one file each, with the number of buckets this index was opened with."""
+        return self.replace(self.current().repartition(_bucket(self.buckets)))
 
     def _commit(self, docs: DataFrame, held: list[str | None], touched) -> str:
         segment = new_version()
         folder = f"{self.root}/segment={segment}"
-        dealt = docs.withColumn("bucket", _bucket(len(held))).repartition("bucket")
-        dealt.write.partitionBy("bucket").parquet(folder)
+        # Each task adds a file to its documents' buckets: gathering a bucket in one task would shuffle every document again.
+        docs.withColumn("bucket", _bucket(len(held))).write.partitionBy("bucket").option("compression", "zstd").parquet(folder)
         written = self.spark.read.schema("id string, bucket int").parquet(folder)
         filled = {row[0] for row in written.select("bucket").distinct().collect()}
         segments = [(segment if b in filled else None) if b in touched else held[b] for b in range(len(held))]

@@ -24,7 +24,7 @@ def new_version() -> str:
 def write_version(df: DataFrame, root: str, column: str, version: str | None = None) -> str:
     """Write ``df`` as a new version under ``root``; returns the version name."""
     version = version or new_version()
-    df.write.mode("errorifexists").parquet(f"{root}/{column}={version}")
+    df.write.mode("errorifexists").option("compression", "zstd").parquet(f"{root}/{column}={version}")
     return version
 
 

@@ -51,6 +51,7 @@ class FilmSource:
     genre: DataFrame
     credits: DataFrame
     genre_links: DataFrame
+    wanted: DataFrame | None = None
 
     def of_film(self, film_id: str | None) -> "FilmSource":
         """Keep one film and its bridge rows, by a filter that reaches the table scans."""
@@ -58,6 +59,19 @@ class FilmSource:
                        credits=self.credits.where(F.col("film_work_id") == F.lit(film_id)),
                        genre_links=self.genre_links.where(F.col("film_work_id") == F.lit(film_id)))
 
+    def only(self, film_keys: DataFrame) -> "FilmSource":
+        """Keep the films whose id is in ``film_keys(id)``, and have documents built for these alone.
+
+        The bridges stay whole here: what is gathered per film meets the keys.  Spark moves that join down to the bridge
+        rows when the keys are few enough to broadcast; otherwise it would only shuffle those rows once more.
+        """
+        keys = film_keys.select("id")
+        return replace(self, film=self.film.join(keys, "id", "left_semi"), wanted=keys)
+
+    def of_wanted(self, branch: DataFrame) -> DataFrame:
+        """The rows of ``branch(id, ...)`` that belong to films to build."""
+        return branch if self.wanted is None else branch.join(self.wanted, "id", "left_semi")
+
     def restrict(self, film_keys: DataFrame) -> "FilmSource":
         """Keep only films (and their bridge rows) whose id is in ``film_keys(id)``.
 
