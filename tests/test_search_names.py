@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 
 from reelsync.operators.nesting import DOCUMENT_DDL, DOCUMENT_FIELDS
-from reelsync.operators.search import near_names
+from reelsync.operators.search import SHORT, near_names
 from reelsync.sinks.index import DocumentIndex
 
 
@@ -32,6 +32,23 @@ def test_near_names_equal_all_pairs(spark):
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
+def test_long_near_names_equal_all_pairs(spark):
+    """Made-up names around the length from which queries are cut into pieces, each with up to three changes."""
+    draw = random.Random(7)
+    words = set()
+    for size in range(SHORT - 3, SHORT + 5):
+        base = "".join(draw.choice("abcdefgh é") for _ in range(size)).strip()
+        for _ in range(12):
+            word = list(base)
+            for _ in range(draw.randint(0, 3)):
+                at = draw.randrange(len(word))
+                word[at:at + 1] = draw.choice([[], ["x"], [word[at], "y"]])
+            words.add("".join(word))
+    want = {(q, n, distance(q, n)) for q in words for n in words if 0 < distance(q, n) <= 2}
+    frames = [spark.createDataFrame([(x,) for x in sorted(words)], f"{name} string") for name in ("query", "name")]
+    assert {tuple(row) for row in near_names(*frames).collect()} == want and len(want) > 100
+
+
 def documents(spark, rows: dict):
     blank = {name: None for name in DOCUMENT_FIELDS}
     return spark.createDataFrame([tuple((blank | {"id": i, "title": title}).values()) for i, title in rows.items()], DOCUMENT_DDL)
