@@ -89,8 +89,9 @@ def touched_films(changes: DataFrame, src: FilmSource) -> DataFrame:
              .select(F.col("entity_id").alias("film_id"), "n", "first")]
     for source, bridge, key in (("person", "credits", "person_id"), ("genre", "genre_links", "genre_id")):
         keyed = per_entity.where(F.col("source") == source).select(F.col("entity_id").alias(key), "n", "first")
-        links = getattr(src, bridge).select(key, F.col("film_work_id").alias("film_id")).distinct()
-        parts.append(links.join(keyed, key, "inner")
+        links = getattr(src, bridge).select(key, F.col("film_work_id").alias("film_id"))
+        # Repeated links go after the join, which leaves fewer rows and has dealt them out by entity already.
+        parts.append(links.join(keyed, key, "inner").distinct()
                      .select("film_id", "n", "first"))
     out = parts[0].unionByName(parts[1]).unionByName(parts[2])
     existing = src.film.select(F.col("id").alias("film_id"))

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from reelsync.plans.sync import SyncTargets
 from reelsync.session import new_run_folder
+from reelsync.sources.catalog import load_source, read_table
 from reelsync.streaming.feed import feed_path, read_feed, run_available, unseen_changes
+from reelsync.streaming.reports import touched_films
 from reelsync.streaming.sync import continuous_sync, run_continuous_sync
 from tests.conftest import data_dir
 
@@ -38,3 +40,11 @@ def test_compact_state_gives_the_same_changes(spark):
     assert sorted((row[0] for row in out.select("change_id").collect()), key=lambda i: (i is None, i)) == [-1, *range(140_001), 2**62, 2**62 + 1, None]
     assert out.where(f"modified = {when} and committed = {when}").count() == out.count()
     assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 6
+
+
+def test_only_links_of_changed_entities_are_checked_for_repeats(spark):
+    root = data_dir("sf0.001")
+    found = touched_films(read_table(spark, root, "content_changes"), load_source(spark, root))
+    plan = found._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    repeats = [line for line in plan if "Aggregate [person_id" in line or "Aggregate [genre_id" in line]
+    assert len(repeats) == 2 and all("first#" in line for line in repeats)
