@@ -52,10 +52,15 @@ class DocumentIndex:
         held = self.segments()
         if not held:
             return self.replace(docs)
-        ids = docs.select("id") if removed is None else docs.select("id").unionByName(removed.select("id"))
-        touched = sorted(row[0] for row in ids.select(_bucket(len(held))).distinct().collect())
-        kept = self._read(held, touched).join(ids, "id", "left_anti")
-        return self._commit(kept.unionByName(docs.select(*DOCUMENT_FIELDS)), held, touched)
+        segment, ids = new_version(), docs.select("id")
+        # Written first: the new segment's folders then name the buckets that these documents touch.
+        self._add(docs, segment, len(held))
+        touched = self._filled(segment)
+        if removed is not None:
+            ids = ids.unionByName(removed.select("id"))
+            touched |= {row[0] for row in removed.select(_bucket(len(held))).distinct().collect()}
+        self._add(self._read(held, sorted(touched)).join(ids, "id", "left_anti"), segment, len(held))
+        return self._commit(segment, held, touched)
 
     def upsert(self, docs: DataFrame) -> str:
         """Insert or replace ``docs`` by id."""
@@ -63,19 +68,30 @@ class DocumentIndex:
 
     def replace(self, docs: DataFrame) -> str:
         """Make ``docs`` the whole index; returns the new segment's name."""
-        return self._commit(docs.select(*DOCUMENT_FIELDS), [None] * self.buckets, range(self.buckets))
+        segment = new_version()
+        self._add(docs, segment, self.buckets)
+        return self._commit(segment, [None] * self.buckets, range(self.buckets))
 
     def compact(self) -> str:
         """Write all buckets to one segment of one file each, with the number of buckets this index was opened with."""
         return self.replace(self.current().repartition(_bucket(self.buckets)))
 
-    def _commit(self, docs: DataFrame, held: list[str | None], touched) -> str:
-        segment = new_version()
-        folder = f"{self.root}/segment={segment}"
+    def _add(self, docs: DataFrame, segment: str, buckets: int) -> None:
+        """Write ``docs`` to the buckets of a new segment, beside what it holds already."""
         # Each task adds a file to its documents' buckets: gathering a bucket in one task would shuffle every document again.
-        docs.withColumn("bucket", _bucket(len(held))).write.partitionBy("bucket").option("compression", "zstd").parquet(folder)
-        written = self.spark.read.schema("id string, bucket int").parquet(folder)
-        filled = {row[0] for row in written.select("bucket").distinct().collect()}
+        (docs.select(*DOCUMENT_FIELDS, _bucket(buckets).alias("bucket")).write.mode("append").partitionBy("bucket")
+         .option("compression", "zstd").parquet(f"{self.root}/segment={segment}"))
+
+    def _filled(self, segment: str) -> set[int]:
+        """The buckets a segment holds documents of, by the names of its folders."""
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/segment={segment}")
+        found = folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).listStatus(folder)
+        names = [status.getPath().getName() for status in found]
+        return {int(name.removeprefix("bucket=")) for name in names if name.startswith("bucket=")}
+
+    def _commit(self, segment: str, held: list[str | None], touched) -> str:
+        """Make a new segment the one that holds the ``touched`` buckets."""
+        filled = self._filled(segment)
         segments = [(segment if b in filled else None) if b in touched else held[b] for b in range(len(held))]
         manifest = self.spark.createDataFrame([(segments,)], "segments array<string>")
         write_version(manifest.coalesce(1), f"{self.root}/manifest", "version", segment)
