@@ -18,7 +18,7 @@ from __future__ import annotations
 import datetime as _dt
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
 from reelsync.operators.changes import (
     Intervals, affected_films, capture_maxima, changed_rows, in_interval, saved_watermarks,
@@ -99,18 +99,20 @@ def deliver(staged: DataFrame, targets: SyncTargets, fail_after_part: bool = Fal
 
     With ``whole`` the documents replace the index instead.
     """
-    counts = {r["valid"]: r["n"] for r in staged.groupBy("valid").agg(F.count(F.lit(1)).alias("n")).collect()}
     valid = accepted(staged)
     if fail_after_part:
         first_part = valid.where(F.abs(F.hash("id")) % 2 == 0)
         targets.index.upsert(first_part)
         raise SyncInterrupted("injected failure after part of the documents were written")
+    # Both are counted as they are written, which spares a pass over the staged documents.
+    loaded, rejected, rows = Observation(), Observation(), F.count(F.lit(1)).alias("rows")
+    valid = valid.observe(loaded, rows)
     if whole:
         targets.index.replace(valid)
     else:
         targets.index.upsert(valid)
-    targets.quarantine.write(rejects(staged))
-    return counts.get(True, 0), counts.get(False, 0)
+    targets.quarantine.write(rejects(staged).observe(rejected, rows))
+    return loaded.get["rows"], rejected.get["rows"]
 
 
 def _report(spark: SparkSession, targets: SyncTargets, result: CycleResult) -> None:
